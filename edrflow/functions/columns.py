@@ -116,3 +116,11 @@ NUM_SQL = (
     "CASE WHEN regexp_matches(trim({x}), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
     "THEN CAST(trim({x}) AS DOUBLE) END"
 )
+
+# A start or end time in SQL: a zoneless timestamp, or NULL unless the text is
+# a real calendar time in 'YYYY-MM-DD HH:MM:SS' form ('T' allowed, optional
+# fraction of a second, cut to microseconds).
+EVENT_TIME_SQL = (
+    "CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?$') "
+    "THEN try_cast(regexp_replace(replace({x}, 'T', ' '), '(\\.[0-9]{{6}})[0-9]+$', '\\1') AS TIMESTAMP) END"
+)

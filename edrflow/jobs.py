@@ -8,9 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edrflow.plans import content, gateways, leaderboards, traffic
+from edrflow.plans import (
+    audience,
+    calendar,
+    content,
+    domains,
+    gateways,
+    leaderboards,
+    records,
+    subscribers,
+    traffic,
+)
+from edrflow.plans import gateway_config as gateway_config_plans
 from edrflow.sources.catalog import ReportStore
-from edrflow.sources.gateways import gateway_lookup, load_gateway_config
+from edrflow.sources.gateways import gateway_listings, gateway_lookup, load_gateway_config
 from edrflow.sources.usage import enriched_records, load_usage_records
 
 
@@ -125,3 +136,193 @@ def records_with_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_records(usage_records(spark, data_dir))
+
+
+# Calendar reports ------------------------------------------------------------
+
+
+def hourly_tonnage_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.hourly_tonnage_by_date(usage_records(spark, data_dir))
+
+
+def domain_traffic_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.domain_traffic_by_date(usage_records(spark, data_dir))
+
+
+def top_domains_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.top_domains_per_hour(usage_records(spark, data_dir))
+
+
+def charging_action_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.charging_action_usage(usage_records(spark, data_dir))
+
+
+def new_subscribers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.new_subscribers_per_day(usage_records(spark, data_dir))
+
+
+def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.subscriber_retention(usage_records(spark, data_dir))
+
+
+# Subscriber reports ----------------------------------------------------------
+
+
+def subscriber_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscribers.subscriber_daily_usage(usage_records(spark, data_dir))
+
+
+def subscriber_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscribers.subscriber_activity_span(usage_records(spark, data_dir))
+
+
+def subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscribers.subscriber_sessions(usage_records(spark, data_dir))
+
+
+def subscriber_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscribers.subscriber_top_domains(usage_records(spark, data_dir))
+
+
+def subscriber_content_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscribers.subscriber_content_mix(usage_records(spark, data_dir))
+
+
+def subscriber_tonnage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscribers.subscriber_tonnage_percentiles(usage_records(spark, data_dir))
+
+
+def tonnage_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscribers.tonnage_spike_alerts(usage_records(spark, data_dir))
+
+
+# Domain and class reports ----------------------------------------------------
+
+
+def distinct_subscribers_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return domains.distinct_subscribers_per_domain(usage_records(spark, data_dir))
+
+
+def domain_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return domains.domain_error_rates(usage_records(spark, data_dir))
+
+
+def content_class_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return domains.content_class_pivot(usage_records(spark, data_dir))
+
+
+def peak_hour_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return domains.peak_hour_per_domain(usage_records(spark, data_dir))
+
+
+def response_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return domains.response_size_percentiles(usage_records(spark, data_dir))
+
+
+# Record hygiene --------------------------------------------------------------
+
+
+def dedup_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.dedup_usage_records(usage_records(spark, data_dir))
+
+
+def validate_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the checked records split into clean and quarantine; return the quarantine."""
+    checked = records.write_validated(usage_records(spark, data_dir), report_store(spark))
+    return checked.where("outcome = 'quarantine'").select(*records.CHECKED_COLUMNS, "problems")
+
+
+def quality_report_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.quality_report_per_file(usage_records(spark, data_dir))
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.late_records(usage_records(spark, data_dir))
+
+
+def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert both feeds' distinct records into the merged record table, and return
+    every distinct record with its deliveries and whether only the backfill has it."""
+    main, backfill = usage_records(spark, data_dir), backfill_records(spark, data_dir)
+    store = report_store(spark)
+    records.upsert_records(store, "merged_records", main)
+    records.upsert_records(store, "merged_records", backfill)
+    return records.merged_deliveries(main, backfill)
+
+
+# Gateway reports -------------------------------------------------------------
+
+
+def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateway_lookup(gateway_config(spark, data_dir))
+
+
+def gateway_hourly_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateways.gateway_hourly_tonnage(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
+def unmatched_gateway_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateways.unmatched_gateway_ips(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
+def traffic_rollup_gateway_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateways.traffic_rollup_gateway_hour(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
+def top_subscribers_per_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateways.top_subscribers_per_gateway(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
+def gateway_concurrency_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateways.gateway_concurrency_per_minute(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
+def busy_minute_per_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateways.busy_minute_per_gateway(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
+def gateway_ip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateways.gateway_ip_conflicts(gateway_listings(gateway_config(spark, data_dir)))
+
+
+def gateway_tonnage_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateways.gateway_tonnage_as_of(usage_records(spark, data_dir), gateway_config(spark, data_dir))
+
+
+def gateway_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the region-partitioned current lookup and return it."""
+    return gateway_config_plans.upsert_latest_lookup(
+        report_store(spark), "ggsn_lookup_latest", gateway_config(spark, data_dir)
+    )
+
+
+def gateway_config_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = gateway_config_plans.gateway_config_history(gateway_config(spark, data_dir))
+    return report_store(spark).overwrite(history, "ggsn_config_history")
+
+
+def gateway_groups_by_shared_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gateway_config_plans.gateway_groups_by_shared_ips(gateway_config(spark, data_dir))
+
+
+# Audience analytics ----------------------------------------------------------
+
+
+def approx_distinct_subscribers_per_domain_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.approx_distinct_subscribers_per_domain_hour(usage_records(spark, data_dir))
+
+
+def approx_downlink_percentiles_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.approx_downlink_percentiles_per_class(usage_records(spark, data_dir))
+
+
+def approx_heavy_hitter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.approx_heavy_hitter_domains(usage_records(spark, data_dir))
+
+
+def similar_domain_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.similar_domain_audiences(usage_records(spark, data_dir))
+
+
+def domain_audience_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.domain_audience_rank(usage_records(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from edrflow.functions.classify import CONTENT_CLASS_SQL, DOMAIN_SQL, content_class_of, domain_of
 from edrflow.functions.columns import (
+    EVENT_TIME_SQL,
     NUM_SQL,
     hour_bucket,
     minute_bucket,
@@ -107,5 +108,10 @@ ENRICHED_SQL = f"""SELECT *,
   {DOMAIN_SQL} AS domain_url,
   {CONTENT_CLASS_SQL} AS http_content,
   {NUM_SQL.format(x="transaction_uplink_bytes")} AS uplink,
-  {NUM_SQL.format(x="transaction_downlink_bytes")} AS downlink
+  {NUM_SQL.format(x="transaction_downlink_bytes")} AS downlink,
+  {EVENT_TIME_SQL.format(x="sn_start_time")} AS start
 FROM http_edr"""
+
+# Enriched records with a real start time, and its calendar date and hour.
+TIMED_SQL = f"""SELECT *, CAST(start AS DATE) AS event_date, CAST(hour(start) AS INTEGER) AS event_hour
+FROM ({ENRICHED_SQL}) WHERE start IS NOT NULL"""
