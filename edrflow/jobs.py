@@ -15,6 +15,7 @@ from edrflow.plans import (
     domains,
     gateways,
     leaderboards,
+    models,
     records,
     subscribers,
     traffic,
@@ -326,3 +327,18 @@ def similar_domain_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_audience_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.domain_audience_rank(usage_records(spark, data_dir))
+
+
+# Learned reports -------------------------------------------------------------
+
+
+def subscriber_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.subscriber_clustering(usage_records(spark, data_dir))
+
+
+def gateway_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.gateway_traffic_forecast(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
+def content_class_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.content_class_from_url(usage_records(spark, data_dir))

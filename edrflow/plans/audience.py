@@ -3,6 +3,9 @@ percentiles, heavy-hitter domains, similar audiences and a random-walk rank."""
 
 from __future__ import annotations
 
+import random
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,17 +82,50 @@ def domain_audiences(records: DataFrame) -> DataFrame:
     )
 
 
-def minhash_signatures(audiences: DataFrame, bands: int = MINHASH_BANDS, rows: int = MINHASH_ROWS) -> DataFrame:
-    """Per domain: audience size and a MinHash signature of bands * rows hashes.
+# Prime modulus of the MinHash permutations (2^31 - 1), so a * x + b stays
+# inside 64-bit integers.
+MINHASH_PRIME = 2_147_483_647
+
+# Seed of the permutation coefficients, fixed so signatures are reproducible.
+MINHASH_SEED = 20_240_101
+
+
+def minhash_coefficients(k: int, seed: int = MINHASH_SEED) -> list[tuple[int, int]]:
+    """``k`` pairs (a, b) of the permutations x -> (a * x + b) mod MINHASH_PRIME."""
+    rng = random.Random(seed)
+    return [(rng.randrange(1, MINHASH_PRIME), rng.randrange(0, MINHASH_PRIME)) for _ in range(k)]
 
-    Hash i of a subscriber is xxhash64(subscriber, i); the signature keeps the
-    minimum of each over the audience, so the share of equal positions in two
-    signatures estimates the Jaccard similarity of the audiences."""
+
+def minhash_signatures(audiences: DataFrame, bands: int = MINHASH_BANDS, rows: int = MINHASH_ROWS) -> DataFrame:
+    """Per domain: audience size and a MinHash signature of bands * rows values.
+
+    Each subscriber is hashed once to x in [0, p); value i of the signature is
+    the minimum of (a_i * x + b_i) mod p over the audience, so the share of
+    equal positions in two signatures estimates the Jaccard similarity of the
+    audiences. Every (domain, subscriber) pair is expanded to one row per
+    permutation and reduced by a narrow (domain, i) aggregate that stays in
+    generated code and combines map-side; the per-domain signature is then
+    assembled from at most bands * rows values."""
     k = bands * rows
-    mins = [F.min(F.xxhash64("radius_user_name", F.lit(i))) for i in range(k)]
-    return audiences.groupBy("domain_url").agg(
-        F.count(F.lit(1)).alias("audience"), F.array(*mins).alias("signature")
+    coefficients = minhash_coefficients(k)
+    a = F.array(*[F.lit(c[0]).cast("long") for c in coefficients])
+    b = F.array(*[F.lit(c[1]).cast("long") for c in coefficients])
+    hashed = audiences.select("domain_url", F.pmod(F.xxhash64("radius_user_name"), F.lit(MINHASH_PRIME)).alias("_x"))
+    sizes = hashed.groupBy("domain_url").agg(F.count(F.lit(1)).alias("audience"))
+    per_position = (
+        hashed.select("domain_url", "_x", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"))
+        .select(
+            "domain_url",
+            "_i",
+            F.pmod(F.col("_x") * F.element_at(a, F.col("_i") + 1) + F.element_at(b, F.col("_i") + 1), F.lit(MINHASH_PRIME)).alias("_h"),
+        )
+        .groupBy("domain_url", "_i")
+        .agg(F.min("_h").alias("_h"))
     )
+    signatures = per_position.groupBy("domain_url").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_i", "_h"))), lambda e: e["_h"]).alias("signature")
+    )
+    return sizes.join(signatures, "domain_url")
 
 
 def similar_domain_audiences(
@@ -105,7 +141,13 @@ def similar_domain_audiences(
     only when all hashes of some band agree, which a pair of similarity 0.6
     misses with probability below 1e-7 for 128 bands of 4. Only candidate
     pairs are scored, on their signatures, never on their audiences."""
-    sig = minhash_signatures(domain_audiences(records), bands, rows).where(F.col("audience") >= min_audience)
+    # One row per domain; it feeds the band keys and both sides of the scoring,
+    # so it is computed once and kept (domains do not grow with the records).
+    sig = (
+        minhash_signatures(domain_audiences(records), bands, rows)
+        .where(F.col("audience") >= min_audience)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     band_keys = F.array(
         *[F.xxhash64(*[F.col("signature")[b * rows + r] for r in range(rows)]) for b in range(bands)]
     )

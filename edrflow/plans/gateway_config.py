@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edrflow.operators.graph import connected_components
-from edrflow.sources.catalog import ReportStore
+from edrflow.sources.catalog import ReportStore, checkpoint_root
 from edrflow.sources.gateways import gateway_elements, gateway_listings, parse_config_documents
 
 
@@ -53,7 +53,18 @@ def upsert_latest_lookup(store: ReportStore, table: str, config: DataFrame) -> D
             F.col("_stored").isNull()
             | (F.struct("modified_at", "config_file") > F.col("_stored"))
         ).select(*incoming.columns)
-        newer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(store.name(table))
+        # The comparison read the table being rewritten; a reliable checkpoint
+        # ends that dependency before the region partitions are replaced.
+        checkpoint_root(store.spark)
+        newer = newer.checkpoint()
+        (
+            newer.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("region")
+            .format(store.fmt)
+            .save(store.path(table))
+        )
+        store.spark.catalog.recoverPartitions(store.name(table))
     else:
         store.overwrite(incoming, table, ["region"])
     store.spark.catalog.refreshTable(store.name(table))
