@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edrflow.functions.checks import FIELD_CHECK_CODES, field_checks, problems
-from edrflow.functions.columns import SHARED_FIELDS, USAGE_FIELDS, parse_event_time
+from edrflow.functions.columns import EVENT_TIME_SQL, SHARED_FIELDS, USAGE_FIELDS, parse_event_time
 from edrflow.sources.catalog import ReportStore
 
 # Delivery slot stamp inside a file name: edr_<collector>_<YYYYMMDD>_<HHMM>.csv
@@ -119,3 +119,25 @@ def upsert_records(store: ReportStore, table: str, incoming: DataFrame, fields:
         current = store.register(table)
         fresh = fresh.join(current, null_safe_key(fresh, current, fields), "left_anti")
     return store.append(fresh, table)
+
+
+_FIELDS_SQL = ", ".join(USAGE_FIELDS)
+
+DEDUP_USAGE_RECORDS_SQL = f"""SELECT {_FIELDS_SQL}, count(*) AS copies, count(DISTINCT source_file) AS files
+FROM http_edr GROUP BY {_FIELDS_SQL}"""
+
+LATE_RECORDS_SQL = f"""WITH t AS (
+  SELECT source_file, radius_user_name, sn_start_time,
+         {EVENT_TIME_SQL.format(x="sn_start_time")} AS s,
+         CASE WHEN regexp_matches(source_file, '_[0-9]{{8}}_[0-9]{{4}}\\.csv$')
+              THEN strptime(regexp_extract(source_file, '_([0-9]{{8}}_[0-9]{{4}})\\.csv$', 1), '%Y%m%d_%H%M') END AS delivery_slot
+  FROM http_edr)
+SELECT source_file, radius_user_name, sn_start_time, delivery_slot,
+       CAST(trunc((epoch_us(delivery_slot) - epoch_us(s)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM t WHERE s IS NOT NULL AND trunc((epoch_us(delivery_slot) - epoch_us(s)) / 1000000) > 3600"""
+
+MERGE_BACKFILL_SQL = f"""WITH b AS (
+  SELECT {", ".join(SHARED_FIELDS)}, true AS main FROM http_edr
+  UNION ALL SELECT {", ".join(SHARED_FIELDS)}, false FROM http_edr_backfill)
+SELECT {", ".join(SHARED_FIELDS)}, count(*) AS deliveries, NOT bool_or(main) AS backfill_only
+FROM b GROUP BY {", ".join(SHARED_FIELDS)}"""
