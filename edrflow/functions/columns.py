@@ -124,3 +124,11 @@ EVENT_TIME_SQL = (
     "CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?$') "
     "THEN try_cast(regexp_replace(replace({x}, 'T', ' '), '(\\.[0-9]{{6}})[0-9]+$', '\\1') AS TIMESTAMP) END"
 )
+
+
+def truncate_ntz(ts: Column | str, unit: str) -> Column:
+    """Truncate a zoneless timestamp to its ``unit`` ('minute' or 'hour') without
+    passing through any time zone; the result stays zoneless."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    minute = F.minute(t) if unit == "minute" else F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), minute, F.lit(0))

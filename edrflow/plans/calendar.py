@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edrflow.functions.columns import non_blank_subscriber
+from edrflow.functions.columns import non_blank_subscriber, truncate_ntz
 from edrflow.operators.ranking import top_k_per_group
 from edrflow.sources.usage import TIMED_SQL, with_event_time
 
@@ -38,7 +38,7 @@ def domain_traffic_by_date(records: DataFrame) -> DataFrame:
     """Hits and tonnage per domain and calendar minute; the '' domain is kept."""
     return (
         with_event_time(records)
-        .withColumn("event_minute", F.date_trunc("minute", "start"))
+        .withColumn("event_minute", truncate_ntz("start", "minute"))
         .groupBy("domain_url", "event_minute")
         .agg(
             F.count(F.lit(1)).alias("no_of_hits"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edrflow.functions.columns import non_blank_subscriber
+from edrflow.functions.columns import non_blank_subscriber, truncate_ntz
 from edrflow.operators.ranking import global_percent_rank, top_k_per_group
 from edrflow.sources.usage import ENRICHED_SQL, TIMED_SQL, enrich, with_event_time
 
@@ -152,7 +152,7 @@ def tonnage_spike_alerts(records: DataFrame, min_hours: int = 6, sigmas: float =
     than ``sigmas`` population standard deviations; non-numbers count 0."""
     hours = (
         named_timed_records(records)
-        .withColumn("hour_start", F.date_trunc("hour", "start"))
+        .withColumn("hour_start", truncate_ntz("start", "hour"))
         .groupBy("radius_user_name", "hour_start")
         .agg(
             (F.coalesce(F.sum("uplink"), F.lit(0.0)) + F.coalesce(F.sum("downlink"), F.lit(0.0))).alias(

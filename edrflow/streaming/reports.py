@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edrflow.functions.columns import SHARED_FIELDS, USAGE_FIELDS, non_blank_subscriber, parse_event_time
+from edrflow.functions.columns import SHARED_FIELDS, USAGE_FIELDS, non_blank_subscriber, parse_event_time, truncate_ntz
 from edrflow.operators.ranking import top_k_per_group
 from edrflow.plans.ingest import staged_view
 from edrflow.plans.records import null_safe_key
@@ -119,7 +119,7 @@ def domain_minute_counts(spark: SparkSession, folder: str, work: str, files_per_
     ledger = BatchLedger(spark, f"{work}/ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = timed(batch).withColumn("window_start", F.date_trunc("minute", "start"))
+        rows = timed(batch).withColumn("window_start", truncate_ntz("start", "minute"))
         rows = with_file_watermark(rows, ledger, batch_id, 30).persist()
         late = F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= F.col("_wm"), F.lit(False))
         ledger.write(
@@ -160,7 +160,7 @@ def sliding_gateway_tonnage(
         rows = with_file_watermark(timed(batch), ledger, batch_id, 30).persist()
         per_minute = (
             rows.where(F.col("ggsn_ip").isNotNull())
-            .groupBy("ggsn_ip", F.date_trunc("minute", "start").alias("_minute"), "_wm")
+            .groupBy("ggsn_ip", truncate_ntz("start", "minute").alias("_minute"), "_wm")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("uplink").alias("up"), F.sum("downlink").alias("down"))
         )
         windows = per_minute.select(
@@ -267,7 +267,7 @@ def hourly_top_subscribers_stream(spark: SparkSession, folder: str, work: str, k
     ledger = BatchLedger(spark, f"{work}/ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = timed(batch).withColumn("hour_start", F.date_trunc("hour", "start"))
+        rows = timed(batch).withColumn("hour_start", truncate_ntz("start", "hour"))
         rows = with_file_watermark(rows, ledger, batch_id, 60).persist()
         kept = rows.where(F.col("_wm").isNull() | (F.col("hour_start") + F.expr("INTERVAL 1 HOUR") > F.col("_wm")))
         ledger.write(
