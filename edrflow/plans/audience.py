@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edrflow.functions.columns import non_blank_subscriber
-from edrflow.operators.graph import pagerank
+from edrflow.operators.graph import bipartite_pagerank
 from edrflow.sources.usage import enrich, with_event_time
 
 # Relative standard deviation asked of the distinct-count sketch; 10% and 5%
@@ -181,13 +181,8 @@ def domain_audience_rank(records: DataFrame, damping: float = 0.85) -> DataFrame
         .groupBy("radius_user_name", "domain_url")
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
     )
-    # Subscriber and domain names live in one id space, tagged by kind.
-    user = F.concat(F.lit("u:"), F.col("radius_user_name"))
-    domain = F.concat(F.lit("d:"), F.col("domain_url"))
-    edges = pairs.select(user.alias("src"), domain.alias("dst"), "weight").unionByName(
-        pairs.select(domain.alias("src"), user.alias("dst"), "weight")
-    )
-    scores = pagerank(edges, damping)
-    return scores.where(F.col("id").startswith("d:")).select(
-        F.expr("substring(id, 3)").alias("domain_url"), "score"
+    _, domains = bipartite_pagerank(
+        pairs.select(F.col("radius_user_name").alias("left"), F.col("domain_url").alias("right"), "weight"),
+        damping,
     )
+    return domains.select(F.col("id").alias("domain_url"), "score")
