@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edrflow.operators.joins import fits_broadcast
 from edrflow.sources.catalog import checkpoint_root
 
 
@@ -41,52 +42,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_rounds: int = 300,
-    rounds_per_checkpoint: int = 5,
-) -> DataFrame:
-    """Stationary PageRank of a weighted directed graph where every node has out-edges.
-
-    ``edges`` has ``src``, ``dst`` and a positive ``weight``. score(v) =
-    (1 - damping) / N + damping * sum over edges u->v of score(u) * w / out(u).
-    Power iteration runs in blocks of ``rounds_per_checkpoint`` rounds; after
-    each block the scores are checkpointed and the loop stops once the block's
-    last round moved them less than ``tolerance`` in total. Returns ``id`` and
-    ``score``."""
-    checkpoint_root(edges.sparkSession)
-    out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    share = (
-        edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p")).checkpoint()
-    )
-    ids = share.select(F.col("src").alias("id")).union(share.select(F.col("dst").alias("id"))).distinct()
-    n = ids.count()
-    scores = ids.withColumn("score", F.lit(1.0 / n)).checkpoint()
-
-    def step(current: DataFrame) -> DataFrame:
-        passed = (
-            share.join(current.select(F.col("id").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("score") * F.col("_p")).alias("_in"))
-        )
-        return current.select("id", "score").join(passed, "id", "left").select(
-            "id",
-            (F.lit((1 - damping) / n) + damping * F.coalesce("_in", F.lit(0.0))).alias("score"),
-            F.col("score").alias("_old"),
-        )
-
-    for _ in range(0, max_rounds, rounds_per_checkpoint):
-        for _ in range(rounds_per_checkpoint):
-            scores = step(scores)
-        scores = scores.checkpoint()
-        moved = scores.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        if moved < tolerance:
-            break
-    return scores.select("id", "score")
-
-
 def bipartite_pagerank(
     pairs: DataFrame,
     damping: float = 0.85,
@@ -97,16 +52,14 @@ def bipartite_pagerank(
     """PageRank of a bipartite graph given as weighted (left, right) pairs, each pair
     standing for an edge each way with its ``weight``.
 
-    Same fixed point as ``pagerank`` on the two-way edges, reached with half the
-    rounds: each round updates the left side from the current right scores and
+    Same fixed point as power iteration on the two-way edges, reached with half
+    the rounds: each round updates the left side from the current right scores and
     then the right side from the fresh left scores. The right side (here:
     domains) is the small one. The pair table is hash-partitioned and sorted by
     the left key once; each round then broadcasts the right scores into it,
     forms left scores with a window over that existing layout, and shuffles
     only partial sums per right key. Returns (left scores, right scores) as
     (id, score)."""
-    from edrflow.operators.joins import fits_broadcast
-
     spark = pairs.sparkSession
     checkpoint_root(spark)
     left_out = pairs.groupBy("left").agg(F.sum("weight").alias("_lw"))

@@ -27,7 +27,7 @@ def top_k_per_group(
     return df.withColumn(rank_col, rank_desc(partition_by, metric)).where(F.col(rank_col) <= k)
 
 
-def _order_bucket(value: Column) -> Column:
+def order_bucket(value: Column) -> Column:
     """A coarse bucket that never decreases as ``value`` grows: 64 buckets per
     doubling of the magnitude, mirrored for negative values."""
     magnitude = F.floor(F.log2(F.abs(value) + 1) * 64)
@@ -41,7 +41,7 @@ def global_percent_rank(df: DataFrame, value: str, out: str = "percent_rank") ->
     are ranked inside order-preserving value buckets, and each bucket adds the
     count of all lower buckets. The bucket table has at most a few thousand
     rows whatever the data size, so it is small enough to broadcast."""
-    bucketed = df.withColumn("_bucket", _order_bucket(F.col(value)))
+    bucketed = df.withColumn("_bucket", order_bucket(F.col(value)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     below = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edrflow.functions.checks import REPLY_CODE
+from edrflow.operators.ranking import order_bucket
 from edrflow.sources.usage import ENRICHED_SQL, TIMED_SQL, enrich, with_event_time
 
 # Classes that get a column of their own in the class pivot; all others are 'other'.
@@ -95,21 +96,31 @@ def response_size_percentiles(records: DataFrame, percentiles: tuple[int, ...] =
     """Exact nearest-rank percentiles and maximum of downloaded bytes per class.
 
     pP is the smallest value with at least P% of the class's values at or
-    below it: the value at position ceil(P * n / 100). Values are first
-    counted per (class, value), so the window walks distinct values, not
-    records, and the position arithmetic stays in exact integers."""
+    below it: the value at position ceil(P * n / 100). Values are counted per
+    (class, value) and grouped into order-preserving value buckets; a small
+    per-bucket table gives each bucket's starting position, and positions
+    inside a bucket come from a window over that bucket alone. No task ever
+    sorts a whole class, and the position arithmetic stays in exact integers."""
     counts = (
         enrich(records)
         .where(F.col("downlink").isNotNull())
         .groupBy("http_content", "downlink")
         .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_b", order_bucket(F.col("downlink")))
     )
-    ordered = Window.partitionBy("http_content").orderBy("downlink")
-    cls = Window.partitionBy("http_content")
-    walked = counts.select(
-        "*",
-        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
-        F.sum("_c").over(cls).alias("n"),
+    buckets = counts.groupBy("http_content", "_b").agg(F.sum("_c").alias("_nb"))
+    earlier = Window.partitionBy("http_content").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        "http_content",
+        "_b",
+        F.coalesce(F.sum("_nb").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_nb").over(Window.partitionBy("http_content")).alias("n"),
+    )
+    within = Window.partitionBy("http_content", "_b").orderBy("downlink").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    walked = counts.join(buckets, ["http_content", "_b"]).withColumn(
+        "_upto", F.col("_before") + F.sum("_c").over(within)
     )
     aggs = [F.first("n").alias("n")]
     for p in percentiles:

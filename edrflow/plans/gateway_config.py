@@ -44,7 +44,7 @@ def upsert_latest_lookup(store: ReportStore, table: str, config: DataFrame) -> D
     overwrite; other regions stay untouched, and reprocessing an old document
     changes nothing."""
     incoming = region_lookup_rows(config).select("ggsn_name", "ggsn_ip", "config_file", "modified_at", "region")
-    if store.exists(table) or store._has_files(table):
+    if store.exists(table) or store.has_files(table):
         stored = store.register(table, ["region"])
         stored_docs = stored.groupBy("region").agg(
             F.max(F.struct("modified_at", "config_file")).alias("_stored")

@@ -115,7 +115,7 @@ def upsert_records(store: ReportStore, table: str, incoming: DataFrame, fields:
     merges in place, the upsert is an anti-join against the current table
     followed by an append of only the new records."""
     fresh = incoming.select(*fields).distinct()
-    if store.exists(table) or store._has_files(table):
+    if store.exists(table) or store.has_files(table):
         current = store.register(table)
         fresh = fresh.join(current, null_safe_key(fresh, current, fields), "left_anti")
     return store.append(fresh, table)

@@ -79,7 +79,7 @@ class ReportStore:
 
     def append(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append ``df`` to a table, creating it when absent, and return the table."""
-        if not self.exists(table) and self._has_files(table):
+        if not self.exists(table) and self.has_files(table):
             self.register(table, partition_by)
         writer = _laid_out(df, partition_by).write.format(self.fmt).mode("append")
         writer = writer.option("path", self.path(table))
@@ -109,13 +109,14 @@ class ReportStore:
         catalog has forgotten the table: committed files are then registered
         again instead of being rewritten."""
         if not self.exists(table):
-            if self._has_files(table):
+            if self.has_files(table):
                 self.register(table)
             else:
                 self.overwrite(df, table)
         return self.table(table)
 
-    def _has_files(self, table: str) -> bool:
+    def has_files(self, table: str) -> bool:
+        """True when the table's folder holds readable files, registered or not."""
         try:
             self.spark.read.format(self.fmt).load(self.path(table)).schema
             return True

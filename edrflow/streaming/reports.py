@@ -19,7 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edrflow.functions.columns import SHARED_FIELDS, USAGE_FIELDS, non_blank_subscriber, parse_event_time, truncate_ntz
+from edrflow.functions.columns import (
+    SHARED_FIELDS,
+    USAGE_FIELDS,
+    non_blank_subscriber,
+    parse_event_time,
+    truncate_ntz,
+    with_time_buckets,
+)
 from edrflow.operators.ranking import top_k_per_group
 from edrflow.plans.ingest import staged_view
 from edrflow.plans.records import null_safe_key
@@ -64,8 +71,6 @@ def stage_files(
     The file source's log is the durable record of files already read; the
     file sink commits each micro-batch atomically in its own log, so a file is
     staged fully or not at all, and a restart resumes with the next file."""
-    from edrflow.functions.columns import with_time_buckets
-
     staged = with_time_buckets(file_stream(spark, folder, files_per_batch=files_per_batch))
     query = (
         staged.select(*STAGED_COLUMNS)
