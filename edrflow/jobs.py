@@ -298,8 +298,10 @@ def gateway_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gateway_config_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = gateway_config_plans.gateway_config_history(gateway_config(spark, data_dir))
-    return report_store(spark).overwrite(history, "ggsn_config_history")
+    """Merge the documents into the region-partitioned history table and return it."""
+    return gateway_config_plans.merge_config_history(
+        report_store(spark), "ggsn_config_history", gateway_config(spark, data_dir)
+    )
 
 
 def gateway_groups_by_shared_ips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,48 @@ def gateway_config_history(config: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
+def merge_config_history(store: ReportStore, table: str, config: DataFrame) -> DataFrame:
+    """Keep the history table current as documents arrive, and return it.
+
+    The table is partitioned by region. A region whose newest document is newer
+    than the newest one the table has seen gets its intervals rebuilt from all
+    of its documents: open intervals of pairs missing from the new document
+    are closed at its time, and its new pairs open intervals. Only those
+    regions are rewritten (dynamic partition overwrite); reprocessing old
+    documents changes nothing."""
+    history = gateway_config_history(config)
+    newest = parse_config_documents(config).groupBy("region").agg(
+        F.max(F.col("modified_at").cast("timestamp_ntz")).alias("_newest")
+    )
+    if store.exists(table) or store.has_files(table):
+        stored = store.register(table, ["region"])
+        # Every document time a region has seen is a valid_from or a valid_to.
+        seen = stored.groupBy("region").agg(
+            F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from"))).alias("_stored")
+        )
+        regions = newest.join(seen, "region", "left").where(
+            F.col("_stored").isNull() | (F.col("_newest") > F.col("_stored"))
+        )
+        changed = (
+            history.join(regions.select("region"), "region")
+            .select("ggsn_name", "ggsn_ip", "valid_from", "valid_to", "region")
+        )
+        checkpoint_root(store.spark)
+        changed = changed.checkpoint()
+        (
+            changed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("region")
+            .format(store.fmt)
+            .save(store.path(table))
+        )
+        store.spark.catalog.recoverPartitions(store.name(table))
+    else:
+        store.overwrite(history.select("ggsn_name", "ggsn_ip", "valid_from", "valid_to", "region"), table, ["region"])
+    store.spark.catalog.refreshTable(store.name(table))
+    return store.table(table).select("region", "ggsn_name", "ggsn_ip", "valid_from", "valid_to")
+
+
 def gateway_groups_by_shared_ips(config: DataFrame) -> DataFrame:
     """Group gateway names linked, directly or through others, by a shared address.
 

@@ -115,3 +115,7 @@ FROM http_edr"""
 # Enriched records with a real start time, and its calendar date and hour.
 TIMED_SQL = f"""SELECT *, CAST(start AS DATE) AS event_date, CAST(hour(start) AS INTEGER) AS event_hour
 FROM ({ENRICHED_SQL}) WHERE start IS NOT NULL"""
+
+# The enrichment report in SQL, over a table named ``http_edr``.
+ENRICHED_RECORDS_SQL = f"""SELECT source_file, radius_user_name, sn_start_time, http_url, http_content_type,
+  hour, minute, domain_url, http_content, uplink, downlink FROM ({ENRICHED_SQL})"""

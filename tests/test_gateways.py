@@ -10,7 +10,10 @@ import pandas as pd
 import pytest
 
 from edrflow.functions.columns import EVENT_TIME_SQL
+from pyspark.sql import functions as F
+
 from edrflow.plans import gateway_config, gateways
+from edrflow.sources.catalog import ReportStore
 from edrflow.sources.gateways import gateway_listings, gateway_lookup, load_gateway_config
 from edrflow.sources.usage import ENRICHED_SQL, TIMED_SQL, load_usage_records
 from tests.support import assert_same_rows
@@ -166,8 +169,7 @@ def test_latest_lookup_and_history(inputs, spark, scratch):
     latest_docs = set(ref.sort_values(["modified_at", "config_file"]).drop_duplicates("region", keep="last")["config_file"])
     kept = ref[ref["config_file"].isin(latest_docs)]
     want = Counter(kept.groupby(["ggsn_name", "ggsn_ip"])["config_file"].max().reset_index().itertuples(index=False, name=None))
-    from edrflow.sources.catalog import ReportStore
-    store = ReportStore(spark, root=f"{scratch}/latest-{id(config)}", database="latest_check")
+    store = ReportStore(spark, root=f"{scratch}/latest-{len(ref)}", database=f"latest_{len(ref)}")
     got = gateway_config.upsert_latest_lookup(store, "lookup", config)
     assert Counter(tuple(r) for r in got.select("ggsn_name", "ggsn_ip", "config_file").collect()) == want
     # Reprocessing the same (or older) documents changes nothing.
@@ -190,5 +192,12 @@ def test_latest_lookup_and_history(inputs, spark, scratch):
                     i = j + 1
                 else:
                     i += 1
-    got = gateway_config.gateway_config_history(config)
-    assert_same_rows(got, rows, ["region", "ggsn_name", "ggsn_ip", "valid_from", "valid_to"])
+    cols = ["region", "ggsn_name", "ggsn_ip", "valid_from", "valid_to"]
+    assert_same_rows(gateway_config.gateway_config_history(config), rows, cols)
+    # Merging: the older revisions first, then all documents; then all again.
+    older = config.where(F.col("config_file").endswith("_r1.xml"))
+    hist_store = ReportStore(spark, root=f"{scratch}/history-{len(ref)}", database=f"history_{len(ref)}")
+    gateway_config.merge_config_history(hist_store, "history", older)
+    gateway_config.merge_config_history(hist_store, "history", config)
+    merged = gateway_config.merge_config_history(hist_store, "history", config)
+    assert_same_rows(merged, rows, cols)
