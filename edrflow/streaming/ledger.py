@@ -26,9 +26,13 @@ class BatchLedger:
     def path(self, output: str) -> str:
         return f"{self.root}/{output}"
 
-    def write(self, df: DataFrame, output: str, batch_id: int) -> None:
-        """Replace batch ``batch_id``'s rows of ``output`` with ``df``."""
-        df.write.mode("overwrite").parquet(f"{self.path(output)}/batch_id={batch_id}")
+    def write(self, df: DataFrame, output: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        """Replace batch ``batch_id``'s rows of ``output`` with ``df``, optionally laid
+        out by ``partition_by`` inside the batch folder so readers can prune."""
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(output)}/batch_id={batch_id}")
 
     def read(self, output: str, before: int | None = None) -> DataFrame | None:
         """All rows of ``output`` (of batches before ``before`` when given), or None

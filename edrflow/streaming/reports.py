@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 from edrflow.functions.columns import (
@@ -237,9 +238,11 @@ def dedup_stream(spark: SparkSession, folder: str, work: str, files_per_batch: i
     """Each record once, from its first non-late copy, with a one-hour watermark.
 
     A new record is checked only against kept records that start at or after
-    the watermark: anything older would itself be late, so the check never
-    grows with the whole history."""
+    the watermark: anything older would itself be late. Kept records are laid
+    out by start day, so that check reads only the days it needs, not the
+    whole history."""
     ledger = BatchLedger(spark, f"{work}/ledger")
+    epoch = F.lit("1970-01-01").cast("date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("start", parse_event_time("sn_start_time")).where(F.col("start").isNotNull())
@@ -251,19 +254,30 @@ def dedup_stream(spark: SparkSession, folder: str, work: str, files_per_batch: i
             F.regexp_extract("source_file", DELIVERY_STAMP, 2),
             F.col("source_file"),
         )
-        fresh = kept.groupBy(*USAGE_FIELDS).agg(F.min_by("source_file", order).alias("source_file"))
+        fresh = kept.groupBy(*USAGE_FIELDS).agg(
+            F.min_by("source_file", order).alias("source_file"), F.min("start").alias("_start")
+        )
         earlier = ledger.read("records", before=batch_id)
         if earlier is not None:
-            oldest = rows.agg(F.min("_wm")).first()[0]
+            oldest = rows.agg(F.date_format(F.min("_wm"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
             if oldest is not None:
-                earlier = earlier.where(parse_event_time("sn_start_time") >= F.lit(oldest))
+                since = F.lit(oldest).cast("timestamp_ntz")
+                earlier = earlier.where(
+                    (F.col("start_day") >= F.date_diff(F.to_date(since), epoch))
+                    & (parse_event_time("sn_start_time") >= since)
+                )
             fresh = fresh.join(earlier, null_safe_key(fresh, earlier, USAGE_FIELDS), "left_anti")
-        ledger.write(fresh.select(*USAGE_FIELDS, "source_file"), "records", batch_id)
+        ledger.write(
+            fresh.select(*USAGE_FIELDS, "source_file", F.date_diff(F.to_date("_start"), epoch).alias("start_day")),
+            "records",
+            batch_id,
+            ("start_day",),
+        )
         ledger.record_progress(rows, batch_id)
         rows.unpersist()
 
     run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
-    return ledger.read("records").drop("batch_id")
+    return ledger.read("records").drop("batch_id", "start_day")
 
 
 def hourly_top_subscribers_stream(spark: SparkSession, folder: str, work: str, k: int = 10, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -294,61 +308,38 @@ def hourly_top_subscribers_stream(spark: SparkSession, folder: str, work: str, k
     return top_k_per_group(totals, ["hour_start"], "tonnage", k)
 
 
-def upsert_backfill_stream(spark: SparkSession, staged: DataFrame, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def upsert_backfill_stream(
+    spark: SparkSession, staged: DataFrame, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Merge streamed backfill files into the staged records on the nine shared
-    fields, inserting only records not yet present; returns the merged table."""
+    fields, inserting only records not yet present; returns the merged table.
+
+    The merged records are laid out by the date text of their start time, and
+    a batch is compared only with the dates it carries: a broadcast semi-join
+    on that partition column lets the scan skip every other date."""
     ledger = BatchLedger(spark, f"{work}/ledger")
     base_path = f"{work}/base"
-    staged.select(*SHARED_FIELDS).distinct().write.mode("ignore").parquet(base_path)
-    base = spark.read.parquet(base_path)
+    day = F.substring("sn_start_time", 1, 10)
+    schema = StructType(
+        [StructField(f, StringType(), True) for f in SHARED_FIELDS] + [StructField("_day", StringType(), True)]
+    )
+    staged.select(*SHARED_FIELDS).distinct().withColumn("_day", day).write.mode("ignore").partitionBy(
+        "_day"
+    ).parquet(base_path)
+    base = spark.read.schema(schema).parquet(base_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*SHARED_FIELDS).distinct()
-        fresh = fresh.join(base, null_safe_key(fresh, base, SHARED_FIELDS), "left_anti")
+        fresh = batch.select(*SHARED_FIELDS).distinct().withColumn("_day", day).persist()
+        days = fresh.select("_day").distinct()
+        candidates = base.join(F.broadcast(days), base["_day"].eqNullSafe(days["_day"]), "left_semi")
+        fresh_new = fresh.join(candidates, null_safe_key(fresh, candidates, SHARED_FIELDS), "left_anti")
         earlier = ledger.read("added", before=batch_id)
         if earlier is not None:
-            fresh = fresh.join(earlier, null_safe_key(fresh, earlier, SHARED_FIELDS), "left_anti")
-        ledger.write(fresh, "added", batch_id)
+            fresh_new = fresh_new.join(earlier, null_safe_key(fresh_new, earlier, SHARED_FIELDS), "left_anti")
+        ledger.write(fresh_new.select(*SHARED_FIELDS), "added", batch_id)
+        fresh.unpersist()
 
     run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
     added = ledger.read("added")
-    return base if added is None else base.unionByName(added.drop("batch_id"))
-
-
-def domain_traffic_merge(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Keep the per-(domain, hour, minute) traffic report current by merging each
-    batch's totals into the previous version instead of recomputing.
-
-    Version ``b`` of the report is version ``b - 1`` plus batch ``b``'s totals,
-    written under batch id ``b``; a retried batch rebuilds the same version
-    from the same inputs, so no file is merged twice. The report is small
-    (domains times minutes of the day), so each merge rewrites it whole."""
-    ledger = BatchLedger(spark, f"{work}/ledger")
-    keys = ["domain_url", "hour", "minute"]
-
-    def latest(before: int | None = None) -> DataFrame | None:
-        versions = ledger.read("report", before=before)
-        if versions is None:
-            return None
-        newest = versions.agg(F.max("batch_id")).first()[0]
-        return None if newest is None else versions.where(F.col("batch_id") == newest).drop("batch_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        totals = (
-            enrich(batch)
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("no_of_hits"), F.sum("uplink").alias("uplink"), F.sum("downlink").alias("downlink"))
-        )
-        previous = latest(batch_id)
-        merged = totals if previous is None else previous.unionByName(totals)
-        ledger.write(
-            merged.groupBy(*keys).agg(
-                F.sum("no_of_hits").alias("no_of_hits"), F.sum("uplink").alias("uplink"), F.sum("downlink").alias("downlink")
-            ),
-            "report",
-            batch_id,
-        )
-
-    run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
-    report = latest()
-    return report.withColumn("tonnage", F.col("uplink") + F.col("downlink"))
+    merged = base.drop("_day")
+    return merged if added is None else merged.unionByName(added.drop("batch_id"))
