@@ -6,6 +6,9 @@ session's report store first.
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edrflow.plans import (
@@ -38,9 +41,12 @@ def gateway_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_gateway_config(spark, f"{data_dir.rstrip('/')}/ggsn_config.parquet")
 
 
-def report_store(spark: SparkSession) -> ReportStore:
-    """The store jobs write their tables to: the session's warehouse."""
-    return ReportStore(spark)
+def report_store(spark: SparkSession, data_dir: str) -> ReportStore:
+    """The store jobs write their tables to: one database in the session's warehouse
+    per input folder, so tables kept across runs (create-once, upserts, merges)
+    only ever see runs over the same input."""
+    tag = re.sub(r"[^a-z0-9]+", "_", os.path.basename(data_dir.rstrip("/")).lower()).strip("_")
+    return ReportStore(spark, database=f"edr_reports_{tag}" if tag else "edr_reports")
 
 
 # Hourly leaderboards ---------------------------------------------------------
@@ -61,7 +67,7 @@ def top_subscribers_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_subscribers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stacked leaderboards, partitioned by hour, after dropping the old table."""
     report = leaderboards.top_subscribers_report(usage_records(spark, data_dir))
-    store = report_store(spark)
+    store = report_store(spark, data_dir)
     store.drop("top_10_customer")
     store.overwrite(report, "top_10_customer", ["hour"])
     return report
@@ -72,13 +78,13 @@ def top_subscribers_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     report = traffic.domain_traffic(usage_records(spark, data_dir))
-    report_store(spark).overwrite(report, "count_of_hits_per_domain", ["hour", "minute"])
+    report_store(spark, data_dir).overwrite(report, "count_of_hits_per_domain", ["hour", "minute"])
     return report
 
 
 def content_share(spark: SparkSession, data_dir: str) -> DataFrame:
     report = traffic.content_share(usage_records(spark, data_dir))
-    report_store(spark).overwrite(report, "content_share", ["hour", "minute"])
+    report_store(spark, data_dir).overwrite(report, "content_share", ["hour", "minute"])
     return report
 
 
@@ -99,7 +105,7 @@ def top_content_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_content_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     report = content.subscriber_content_profile(usage_records(spark, data_dir))
-    report_store(spark).overwrite(report, "subscriber_content_profile")
+    report_store(spark, data_dir).overwrite(report, "subscriber_content_profile")
     return report
 
 
@@ -109,20 +115,20 @@ def subscriber_content_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every configuration document and write the lookup table."""
     lookup = gateway_lookup(gateway_config(spark, data_dir))
-    return report_store(spark).overwrite(lookup, "ggsn_lookup")
+    return report_store(spark, data_dir).overwrite(lookup, "ggsn_lookup")
 
 
 def gateway_lookup_create_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the lookup only when absent; a later run keeps the first content."""
     lookup = gateway_lookup(gateway_config(spark, data_dir))
-    return report_store(spark).create_once(lookup, "ggsn_lookup_first")
+    return report_store(spark, data_dir).create_once(lookup, "ggsn_lookup_first")
 
 
 def gateway_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
     report = gateways.gateway_tonnage(
         usage_records(spark, data_dir), gateway_lookup(gateway_config(spark, data_dir))
     )
-    report_store(spark).overwrite(report, "tonnage_per_ggsn_name")
+    report_store(spark, data_dir).overwrite(report, "tonnage_per_ggsn_name")
     return report
 
 
@@ -229,7 +235,7 @@ def dedup_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the checked records split into clean and quarantine; return the quarantine."""
-    checked = records.write_validated(usage_records(spark, data_dir), report_store(spark))
+    checked = records.write_validated(usage_records(spark, data_dir), report_store(spark, data_dir))
     return checked.where("outcome = 'quarantine'").select(*records.CHECKED_COLUMNS, "problems")
 
 
@@ -245,7 +251,7 @@ def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert both feeds' distinct records into the merged record table, and return
     every distinct record with its deliveries and whether only the backfill has it."""
     main, backfill = usage_records(spark, data_dir), backfill_records(spark, data_dir)
-    store = report_store(spark)
+    store = report_store(spark, data_dir)
     records.upsert_records(store, "merged_records", main)
     records.upsert_records(store, "merged_records", backfill)
     return records.merged_deliveries(main, backfill)
@@ -293,14 +299,14 @@ def gateway_tonnage_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the region-partitioned current lookup and return it."""
     return gateway_config_plans.upsert_latest_lookup(
-        report_store(spark), "ggsn_lookup_latest", gateway_config(spark, data_dir)
+        report_store(spark, data_dir), "ggsn_lookup_latest", gateway_config(spark, data_dir)
     )
 
 
 def gateway_config_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the documents into the region-partitioned history table and return it."""
     return gateway_config_plans.merge_config_history(
-        report_store(spark), "ggsn_config_history", gateway_config(spark, data_dir)
+        report_store(spark, data_dir), "ggsn_config_history", gateway_config(spark, data_dir)
     )
 
 
