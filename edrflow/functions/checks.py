@@ -55,3 +55,22 @@ FIELD_CHECK_CODES = [
 def problems() -> Column:
     """Codes of the failed checks, in reporting order; empty when the record is clean."""
     return F.array_compact(F.array(*[F.when(failed, F.lit(code)) for code, failed in field_checks()]))
+
+
+# The field checks in SQL, in reporting order: (code, condition that is true
+# when a record fails it).
+FIELD_CHECKS_SQL = [
+    ("bad_start_time", "({start}) IS NULL"),
+    ("missing_subscriber", "radius_user_name IS NULL OR trim(radius_user_name) = ''"),
+    ("bad_uplink", "({up}) IS NULL"),
+    ("bad_downlink", "({down}) IS NULL"),
+    ("missing_url", "http_url IS NULL OR http_url = ''"),
+    ("missing_content_type", "http_content_type IS NULL OR trim(http_content_type) = ''"),
+    ("bad_reply_code", "NOT coalesce(regexp_matches(http_reply_code, '^[1-5][0-9]{{2}}$'), false)"),
+    (
+        "bad_gateway_ip",
+        "NOT coalesce(regexp_matches(ggsn_ip, '^[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}$') "
+        "AND CAST(split_part(ggsn_ip, '.', 1) AS INTEGER) <= 255 AND CAST(split_part(ggsn_ip, '.', 2) AS INTEGER) <= 255 "
+        "AND CAST(split_part(ggsn_ip, '.', 3) AS INTEGER) <= 255 AND CAST(split_part(ggsn_ip, '.', 4) AS INTEGER) <= 255, false)",
+    ),
+]

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edrflow.functions.checks import FIELD_CHECK_CODES, field_checks, problems
-from edrflow.functions.columns import EVENT_TIME_SQL, SHARED_FIELDS, USAGE_FIELDS, parse_event_time
+from edrflow.functions.checks import FIELD_CHECK_CODES, FIELD_CHECKS_SQL, field_checks, problems
+from edrflow.functions.columns import EVENT_TIME_SQL, NUM_SQL, SHARED_FIELDS, USAGE_FIELDS, parse_event_time
 from edrflow.sources.catalog import ReportStore
 
 # Delivery slot stamp inside a file name: edr_<collector>_<YYYYMMDD>_<HHMM>.csv
@@ -141,3 +141,24 @@ MERGE_BACKFILL_SQL = f"""WITH b AS (
   UNION ALL SELECT {", ".join(SHARED_FIELDS)}, false FROM http_edr_backfill)
 SELECT {", ".join(SHARED_FIELDS)}, count(*) AS deliveries, NOT bool_or(main) AS backfill_only
 FROM b GROUP BY {", ".join(SHARED_FIELDS)}"""
+
+_CHECKS = [
+    (code, cond.format(
+        start=EVENT_TIME_SQL.format(x="sn_start_time"),
+        up=NUM_SQL.format(x="transaction_uplink_bytes"),
+        down=NUM_SQL.format(x="transaction_downlink_bytes"),
+    ))
+    for code, cond in FIELD_CHECKS_SQL
+]
+
+VALIDATE_USAGE_RECORDS_SQL = f"""WITH c AS (
+  SELECT {", ".join(CHECKED_COLUMNS)},
+         list_filter([{", ".join(f"CASE WHEN {cond} THEN '{code}' END" for code, cond in _CHECKS)}], lambda x: x IS NOT NULL) AS problems
+  FROM http_edr)
+SELECT * FROM c WHERE len(problems) > 0"""
+
+QUALITY_REPORT_PER_FILE_SQL = f"""SELECT source_file, count(*) AS rows,
+  count(*) FILTER (WHERE NOT ({" OR ".join(f"({cond})" for _, cond in _CHECKS)})) AS valid_rows,
+  {", ".join(f"count(*) FILTER (WHERE {cond}) AS {code}" for code, cond in _CHECKS)},
+  count(*) - count(DISTINCT ({", ".join(USAGE_FIELDS)})) AS repeated_rows
+FROM http_edr GROUP BY source_file"""

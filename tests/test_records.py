@@ -127,3 +127,8 @@ def test_merge_backfill(spark, recs, data_dir, scratch):
         data_dir,
     )
     assert Counter(tuple(r) for r in table.select(*SHARED_FIELDS).collect()) == Counter(distinct)
+
+
+def test_quarantine_and_quality_equal_their_sql(recs, data_dir):
+    assert_matches_sql(records.quarantined_records(recs), records.VALIDATE_USAGE_RECORDS_SQL, data_dir)
+    assert_matches_sql(records.quality_report_per_file(recs), records.QUALITY_REPORT_PER_FILE_SQL, data_dir)
