@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from edrflow.functions.columns import non_blank_subscriber
 from edrflow.operators.graph import bipartite_pagerank
+from edrflow.operators.joins import fits_broadcast
 from edrflow.sources.usage import enrich, with_event_time
 
 # Relative standard deviation asked of the distinct-count sketch; 10% and 5%
@@ -143,11 +144,19 @@ def similar_domain_audiences(
     pairs are scored, on their signatures, never on their audiences."""
     # One row per domain; it feeds the band keys and both sides of the scoring,
     # so it is computed once and kept (domains do not grow with the records).
-    sig = (
-        minhash_signatures(domain_audiences(records), bands, rows)
-        .where(F.col("audience") >= min_audience)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    audiences = domain_audiences(records).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only domains with a large enough audience take part; dropping the others
+    # before hashing spares their pairs the signature expansion. One row per
+    # qualifying domain, and domains do not grow with the records.
+    qualifying = (
+        audiences.groupBy("domain_url").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_audience)
     )
+    kept = audiences.join(
+        F.broadcast(qualifying.select("domain_url")) if fits_broadcast(qualifying) else qualifying.select("domain_url"),
+        "domain_url",
+        "left_semi",
+    )
+    sig = minhash_signatures(kept, bands, rows).persist(StorageLevel.MEMORY_AND_DISK)
     band_keys = F.array(
         *[F.xxhash64(*[F.col("signature")[b * rows + r] for r in range(rows)]) for b in range(bands)]
     )
