@@ -2,9 +2,7 @@
 
 The vocabulary is a rank file: one base64 token and its rank per line. A rank
 file names no merges, so every way to build a token from two others becomes a
-merge, in rank order. Text is cut where a single space parts two other
-characters: no token can cross such a place, so frequent pieces are encoded
-once and reused.
+merge, in rank order.
 """
 
 from __future__ import annotations
@@ -12,30 +10,21 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
-from typing import NamedTuple
 
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from tokenizers import models
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces that a Python worker remembers (up to twice as many), and the longest of them.
-CACHED = 200_000
-CACHED_LENGTH = 64
-
-_SPLIT = regex.compile(SPLIT_PATTERN)
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-_WIDE_SPACE = re.compile(r"\s\s")
+# Words that the encoder of each Python worker remembers.
+CACHED_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -47,22 +36,6 @@ def byte_table() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class Piece(NamedTuple):
-    """A piece of text: its token ids, the same in decimal joined by commas, and the
-    bytes that decoding the ids gives back."""
-
-    ids: tuple[int, ...]
-    decimal: str
-    decoded: bytes
-
-
-def cut_at_single_spaces(text: str) -> list[str]:
-    """Cut where one space parts two other characters, dropping that space."""
-    if _WIDE_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace():
-        return _CUT.split(text)
-    return text.split(" ")
-
-
 class BytePairCodec:
     """Encode texts to token ids and back, with the character span of each token."""
 
@@ -78,59 +51,24 @@ class BytePairCodec:
             pairs = [(self.ranks[a], self.ranks[b], a, b) for a, b in halves if a in self.ranks and b in self.ranks]
             merges += [(shown[a], shown[b]) for _, _, a, b in sorted(pairs)]
         vocabulary = {shown[token]: rank for token, rank in self.ranks.items()}
-        self.model = models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True)
-        self.space = table[32]
-        self.to_shown = {byte: char for byte, char in table.items() if chr(byte) != char}
-        # Pieces used lately, and those used before them; rare pieces fall out of both.
-        self.recent: dict[str, Piece] = {}
-        self.older: dict[str, Piece] = {}
-
-    def _encode_match(self, match: str) -> list[int]:
-        """Ids of a text that the split pattern matches whole."""
-        if match.isascii() and match.isprintable():
-            shown = match.replace(" ", self.space)
-        else:
-            shown = match.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.to_shown)
-        return [token.id for token in self.model.tokenize(shown)]
-
-    def _encode_piece(self, piece: str) -> Piece:
-        if piece[1:].isalpha():  # letters after one character: a single match if that is a space or letter
-            matches = [piece] if piece[0] == " " or piece[0].isalpha() else _SPLIT.findall(piece)
-        else:
-            matches = _SPLIT.findall(piece)
-        ids = tuple([i for match in matches for i in self._encode_match(match)])
-        return Piece(ids, ",".join(map(str, ids)), self.decode_bytes(ids))
-
-    def encode_pieces(self, texts: list[str]) -> Iterator[list[Piece]]:
-        """Each text as encoded pieces, in order; the empty text has none."""
-        for text in texts:
-            first, *rest = cut_at_single_spaces(text)
-            recent = self.recent
-            found = list(map(recent.get, rest))
-            if None in found:
-                for at, piece in enumerate(found):
-                    if piece is None:
-                        # Every piece but the first begins with the space it was cut at.
-                        key = rest[at]
-                        piece = found[at] = recent.get(key) or self.older.get(key) or self._encode_piece(" " + key)
-                        if len(key) <= CACHED_LENGTH:
-                            recent[key] = piece
-                if len(recent) > CACHED:
-                    self.recent, self.older = {}, recent
-            yield [self._encode_piece(first), *found]
-
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+        model = models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True, cache_capacity=CACHED_WORDS)
+        self.tokenizer = Tokenizer(model)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text, whole; the empty text has none."""
-        for pieces in self.encode_pieces(texts):
-            yield list(chain.from_iterable(piece.ids for piece in pieces))
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_with_offsets(self, text: str) -> list[tuple[int, int, int]]:
         """(id, first character, end character) of each token. Tokens that share the
         bytes of one character all span that character."""
-        owner = [i for i, char in enumerate(text) for _ in char.encode("utf-8", "surrogatepass")]
-        (ids,) = self.encode([text])
-        ends = list(accumulate(len(self.tokens[i]) for i in ids))
-        return [(i, owner[start], owner[end - 1] + 1) for i, start, end in zip(ids, [0, *ends], ends)]
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        return [(i, start, end) for i, (start, end) in zip(found.ids, found.offsets)]
 
     def decode_bytes(self, ids: list[int]) -> bytes:
         """The exact bytes the ids stand for, also where they end within a character."""
@@ -171,20 +109,19 @@ def encode_documents(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         coder = codec(SparkFiles.get(name))
         for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
+            for start in range(0, whole.num_rows, 64):
+                batch = whole.slice(start, 64)
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 rows = []
-                for text, pieces in zip(texts, coder.encode_pieces(texts)):
-                    decoded = b"".join([piece.decoded for piece in pieces])
+                for text, ids in zip(texts, coder.encode(texts)):
+                    decoded = coder.decode_bytes(ids)
                     if decoded != text.encode("utf-8", "surrogatepass"):
                         raise ValueError("decoding did not restore the text")
-                    n_tokens = sum([len(piece.ids) for piece in pieces])
                     if digests:
-                        decimal = ",".join([piece.decimal for piece in pieces]).encode()
-                        rows.append((n_tokens, hashlib.sha256(decimal).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+                        decimal = ",".join(map(str, ids)).encode()
+                        rows.append((len(ids), hashlib.sha256(decimal).hexdigest(), hashlib.sha256(decoded).hexdigest()))
                     else:
-                        rows.append((n_tokens, list(chain.from_iterable([piece.ids for piece in pieces]))))
+                        rows.append((len(ids), ids))
                 counts, *rest = zip(*rows)
                 names = ["ids_sha256", "decoded_sha256"] if digests else ["ids"]
                 types = [pa.string()] * 2 if digests else [pa.list_(pa.int32())]
