@@ -14,32 +14,33 @@ from edrflow.operators.joins import fits_broadcast
 from edrflow.sources.catalog import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Each round a node takes the least label among itself and its neighbours;
-    labels only decrease, and the loop stops when a round changes none."""
+    Each round a node takes the least label among itself and its neighbours, and
+    then the label of the node it points to, which halves the way left to go along
+    a chain. Labels only decrease; the loop ends when a round changes none."""
     checkpoint_root(nodes.sparkSession)
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (
             links.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("_offer"))
         )
-        updated = (
-            labels.join(offered, "id", "left")
-            .select("id", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label")).alias("_changed"))
-            .checkpoint()
+        nearer = labels.join(offered, "id", "left").select(
+            "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_offer", "label")).alias("label")
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+        pointed = labels.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
+        updated = nearer.join(pointed, "label", "left").select(
+            "id", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old"
+        ).checkpoint()
+        labels = updated.drop("_old")
+        if updated.where("label < _old").isEmpty():
+            return labels
 
 
 def bipartite_pagerank(
