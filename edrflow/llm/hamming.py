@@ -103,7 +103,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     def packed(rows: DataFrame, blocks: int) -> DataFrame:
         def pack(key: tuple, table: pa.Table) -> pa.Table:
             ids, values = (table[c].to_numpy().astype(np.int64).tobytes() for c in ("id", "code"))
-            return pa.table({"block": [key[0].as_py()], "ids": pa.array([ids], pa.binary()), "codes": pa.array([values], pa.binary())})
+            return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "ids": pa.array([ids], pa.binary()), "codes": pa.array([values], pa.binary())})
 
         block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
         return rows.select("id", "code", block).groupBy("block").applyInArrow(pack, "block int, ids binary, codes binary")
