@@ -3,7 +3,8 @@
 The model reads subword ids. At each position one attention head over the ids so
 far chooses how to mix a few distributions over the next id. It is trained on a
 bounded sample. Its word probabilities are interpolated with word frequencies
-counted over the whole corpus, by how well either did on the words just before.
+counted over the whole corpus and within the text so far, by how well each did on
+the words just before.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from edrflow.llm.blocks import SENT, deal_into_blocks, open_bucket, pack, send_keys, unpack
 from edrflow.llm.byte_pairs import RANK_FILE, SPLIT_PATTERN, share_rank_file
-from edrflow.llm.words import Words, split_words, text_slices
+from edrflow.llm.words import Words, mix, split_words, text_slices
 from edrflow.sources.catalog import checkpoint_root
 
 # Training texts read by the model at most (about; chosen by hash). Word counts use all.
@@ -173,12 +174,23 @@ def train_model(texts: list[str], path: str) -> AttentionModel:
     return model
 
 
+def repeated_share(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each word, the share of its own kind among the words before it in its text."""
+    own = keys ^ mix(texts.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(own, kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], np.diff(own[order]) != 0]))
+    earlier = np.empty(len(keys))
+    earlier[order] = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
+    return earlier / np.maximum(np.arange(len(keys)) - texts, 1)
+
+
 def interpolate(read: np.ndarray, counted: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Mix two log10 probabilities per word, weighing each by its product over the last
-    ``TRUST_WORDS`` words of the same text; ``texts`` is the first word of each word's text."""
+    ``TRUST_WORDS`` words of the same text; ``texts`` is the first word of each word's text.
+    At the start of a text ``counted`` holds nine tenths."""
     lead = np.concatenate([[0.0], np.cumsum(read - counted)])
     here = np.arange(len(read))
-    lead = np.clip(lead[here] - lead[np.maximum(here - TRUST_WORDS, texts)], -12, 12)
+    lead = np.clip(lead[here] - lead[np.maximum(here - TRUST_WORDS, texts)] - 1, -3, 3)
     trust = 1 / (1 + 10.0**-lead)
     return np.log10(trust * 10.0**read + (1 - trust) * 10.0**counted)
 
@@ -255,7 +267,10 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_dir: str | None = N
             stream, starts = subword_stream(words, coder)
             read = np.add.reduceat(model.value.log_probabilities(np.concatenate([end, stream])), starts)
             bounds = words.bounds + np.arange(len(words.bounds))
-            mixed = interpolate(read, counted, np.repeat(bounds[:-1], np.diff(bounds)))
+            texts = np.repeat(bounds[:-1], np.diff(bounds))
+            # A text repeats its own words more than the corpus does.
+            again = repeated_share(np.insert(words.keys, words.bounds[1:], np.uint64(0)), texts)
+            mixed = interpolate(np.log10(0.2 * 10.0**read + 0.3 * again + 0.5 * 10.0**counted), counted, texts)
             sums = [np.add.reduceat(v, bounds[:-1]) for v in ((counts > 0).astype(np.int64), counted, mixed)]
             ids = pa.array([r["_doc"] for r in batch.column("id").to_pylist()], id_arrow)
             out.append(pa.table([ids, pa.array(np.diff(bounds)), pa.array(sums[0]), pa.array(np.full(len(ids), train_tokens)), pa.array(sums[1]), pa.array(sums[2])], columns))

@@ -41,7 +41,7 @@ def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             vectors = _vectors(batch.column("vec"))
-            vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+            vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             planes = np.random.default_rng(3).standard_normal((vectors.shape[1], ORDERINGS * BITS))
             bits = (vectors @ planes > 0).reshape(-1, ORDERINGS, BITS)
