@@ -22,6 +22,8 @@ from edrflow.sources.catalog import checkpoint_root
 SHINGLE = 5
 SKETCHES = 24
 SIMILARITY = 0.8
+# Sketches are used in steps; a later one compares only texts not yet in one class.
+STEPS = (0, 3, SKETCHES)
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**64 - 1, size=SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -141,14 +143,42 @@ def are_near(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bo
     return banded_distance(longer.tolist(), shorter.tolist(), limit) <= limit
 
 
+def _unlinked_pairs(members: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts that share a sketch and are in different classes so far: every
+    member with those of the least and the greatest class of its sketch."""
+    members = members.join(labels, "id")
+    text = F.struct("label", "id", "n_words")
+    heads = members.groupBy("slot", "sketch").agg(F.min(text).alias("least"), F.max(text).alias("greatest"))
+    pairs = members.join(heads.where("least.label <> greatest.label"), ["slot", "sketch"])
+    pairs = pairs.select("id", "label", "n_words", F.explode(F.array("least", "greatest")).alias("head"))
+    fits = F.least("n_words", "head.n_words") >= F.greatest("n_words", "head.n_words") * similarity - 1e-6
+    pairs = pairs.where((F.col("label") != F.col("head.label")) & fits)
+    return pairs.select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b")).distinct()
+
+
+def _verified(whole: DataFrame, pairs: DataFrame, similarity: float, id_type: str) -> DataFrame:
+    """The pairs whose words align, as (``src``, ``dst``)."""
+    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    words = whole.join(used, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_word_codes, f"id {id_type}, words binary")
+    both = pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = zip(batch.column("words_a"), batch.column("words_b"))
+            near = [are_near(*(np.frombuffer(t.as_buffer(), np.uint32) for t in pair), similarity) for pair in texts]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return both.mapInArrow(verify, f"a {id_type}, b {id_type}").toDF("src", "dst")
+
+
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``class_id`` (least id of its class) and ``kept``
     (is it that document?).
 
     Two texts link when they are equal, or share a sketch and at least ``similarity`` of
     the longer one's words align. Classes are what links connect. Words are compared in
-    lower case (A-Z). In a group sharing a sketch, every text is compared with the least
-    and the greatest id, so a group costs as many comparisons as it has members. Texts of
+    lower case (A-Z). In a group sharing a sketch, every text is compared with one of the least
+    and one of the greatest class, so a group costs no more comparisons than twice its members. Texts of
     under five words, null and empty ones included, link to equal texts only. Other columns
     are ignored; rows with the same id get the same class; an empty table gives an empty result."""
     checkpoint_root(docs.sparkSession)
@@ -163,27 +193,13 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
     copies = copies.checkpoint()
 
     members = copies.select("id", "n_words", F.posexplode("sketches").alias("slot", "sketch"))
-    heads = members.groupBy("slot", "sketch").agg(F.count("id").alias("_n"), F.min("id").alias("least"), F.max("id").alias("greatest"))
-    pairs = members.join(heads.where("_n > 1"), ["slot", "sketch"])
-    pairs = pairs.select(F.col("id").alias("a"), F.explode(F.array("least", "greatest")).alias("b")).where("a <> b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sizes = copies.select("id", "n_words")
-    pairs = pairs.join(sizes.toDF("a", "_na"), "a").join(sizes.toDF("b", "_nb"), "b")
-    pairs = pairs.where(F.least("_na", "_nb") >= F.greatest("_na", "_nb") * similarity - 1e-6).select("a", "b").checkpoint()
-
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    words = whole.join(used, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_word_codes, f"id {id_type}, words binary")
-    both = pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = zip(batch.column("words_a"), batch.column("words_b"))
-            near = [are_near(*(np.frombuffer(t.as_buffer(), np.uint32) for t in pair), similarity) for pair in texts]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    links = both.mapInArrow(verify, f"a {id_type}, b {id_type}").toDF("src", "dst").checkpoint()
-    linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    classes = copies.select("digest", "id").join(connected_components(linked, links), "id", "left")
-    classes = classes.select("digest", F.coalesce("label", "id").alias("class_id"))
+    labels, links = copies.select("id", F.col("id").alias("label")), None
+    for first, end in zip(STEPS, STEPS[1:]):
+        pairs = _unlinked_pairs(members.where((F.col("slot") >= first) & (F.col("slot") < end)), labels, similarity)
+        new = _verified(whole, pairs.checkpoint(), similarity, id_type).checkpoint()
+        links = new if links is None else links.union(new)
+        linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
+        labels = copies.select("id").join(linked, "id", "left").select("id", F.coalesce("label", "id").alias("label")).checkpoint()
+    classes = copies.select("digest", "id").join(labels, "id").select("digest", F.col("label").alias("class_id"))
     found = sketched.select("id", "digest").join(classes, "digest")
     return found.select(F.col("id").alias(id_col), "class_id", (F.col("id") == F.col("class_id")).alias("kept"))
