@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -78,10 +79,13 @@ class ReportStore:
         return self.table(table)
 
     def append(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Append ``df`` to a table, creating it when absent, and return the table."""
-        if not self.exists(table) and self.has_files(table):
-            self.register(table, partition_by)
-        writer = _laid_out(df, partition_by).write.format(self.fmt).mode("append")
+        """Append ``df`` to a table, creating it when absent, and return the table.
+
+        Rows of a table that only the catalog has forgotten are kept; those of a
+        dropped table are not."""
+        if not self.exists(table) and self.has_rows(table):
+            self.register(table, partition_by, df.schema)
+        writer = _laid_out(df, partition_by).write.format(self.fmt).mode("append" if self.exists(table) else "overwrite")
         writer = writer.option("path", self.path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -89,14 +93,23 @@ class ReportStore:
         return self.table(table)
 
     def drop(self, table: str) -> None:
-        """Remove a table from the catalog, so the next write starts it afresh."""
+        """Empty a table and remove it from the catalog, so the next write starts it afresh."""
+        if self.has_rows(table):
+            columns = self.spark.read.format(self.fmt).load(self.path(table)).schema
+            self.spark.createDataFrame([], columns).write.format(self.fmt).mode("overwrite").save(self.path(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
-    def register(self, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Register files already in the table's folder as a catalog table, unless it exists."""
+    def register(self, table: str, partition_by: Sequence[str] = (), schema: StructType | None = None) -> DataFrame:
+        """Register files already in the table's folder as a catalog table, unless it exists.
+
+        Give the ``schema`` of a partitioned table: folder names alone do not tell text from numbers."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema) if schema else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING {self.fmt} "
-            f"LOCATION '{self.path(table)}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} "
+            + (f"({columns}) " if columns else "")
+            + f"USING {self.fmt} "
+            + (f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) " if columns and partition_by else "")
+            + f"LOCATION '{self.path(table)}'"
         )
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
@@ -115,6 +128,10 @@ class ReportStore:
                 self.overwrite(df, table)
         return self.table(table)
 
+    def has_rows(self, table: str) -> bool:
+        """True when the table's folder holds rows, registered or not."""
+        return self.has_files(table) and not self.spark.read.format(self.fmt).load(self.path(table)).isEmpty()
+
     def has_files(self, table: str) -> bool:
         """True when the table's folder holds readable files, registered or not."""
         try:

@@ -34,6 +34,8 @@ def file_stream(
         spark.readStream.options(**CSV_OPTIONS)
         .option("enforceSchema", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        # A redelivered file keeps its old time; by default files a week older than the newest are skipped.
+        .option("maxFileAge", "36500d")
         .schema(schema)
         .csv(folder)
     )

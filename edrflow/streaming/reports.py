@@ -343,3 +343,42 @@ def upsert_backfill_stream(
     added = ledger.read("added")
     merged = base.drop("_day")
     return merged if added is None else merged.unionByName(added.drop("batch_id"))
+
+
+def domain_traffic_merge(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Keep the per-(domain, hour, minute) traffic report current by merging each
+    batch's totals into the previous version instead of recomputing.
+
+    Version ``b`` of the report is version ``b - 1`` plus batch ``b``'s totals,
+    written under batch id ``b``; a retried batch rebuilds the same version
+    from the same inputs, so no file is merged twice. The report is small
+    (domains times minutes of the day), so each merge rewrites it whole."""
+    ledger = BatchLedger(spark, f"{work}/ledger")
+    keys = ["domain_url", "hour", "minute"]
+
+    def latest(before: int | None = None) -> DataFrame | None:
+        versions = ledger.read("report", before=before)
+        if versions is None:
+            return None
+        newest = versions.agg(F.max("batch_id")).first()[0]
+        return None if newest is None else versions.where(F.col("batch_id") == newest).drop("batch_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        totals = (
+            enrich(batch)
+            .groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("no_of_hits"), F.sum("uplink").alias("uplink"), F.sum("downlink").alias("downlink"))
+        )
+        previous = latest(batch_id)
+        merged = totals if previous is None else previous.unionByName(totals)
+        ledger.write(
+            merged.groupBy(*keys).agg(
+                F.sum("no_of_hits").alias("no_of_hits"), F.sum("uplink").alias("uplink"), F.sum("downlink").alias("downlink")
+            ),
+            "report",
+            batch_id,
+        )
+
+    run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
+    report = latest()
+    return report.withColumn("tonnage", F.col("uplink") + F.col("downlink"))
