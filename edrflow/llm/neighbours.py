@@ -3,8 +3,8 @@
 Vectors within half the linking angle of a leader are all linked to each other, so
 a large group of near copies is one node. A neighbour graph over the leaders starts
 from orderings by random hyperplanes and is refined by comparing the neighbours of
-each node with one another, until little changes and an audit finds the links of
-sampled nodes. Links are then settled between members.
+each node with one another, until no near neighbour is new and an audit finds the
+links of sampled nodes. Links are then settled between members.
 """
 
 from __future__ import annotations
@@ -198,9 +198,10 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str =
     graph = _nearest(_first_graph(nodes), k, blocks).checkpoint()
     while count > 1:
         better = _nearest(graph.union(_compare_neighbours(graph, nodes, k, blocks)), k, blocks).checkpoint()
-        changed = better.join(graph, ["a", "b"], "left_anti").count()
+        # Only neighbours near enough to hold links matter; the rest need not settle.
+        settled = better.where(F.col("cos") >= reach).join(graph, ["a", "b"], "left_anti").isEmpty()
         graph = better
-        if changed > 0.02 * count * k:
+        if not settled:
             continue
         # A list full of links may have left some out.
         full = graph.where(F.col("cos") >= reach).groupBy("a").count().where(F.col("count") >= k)
