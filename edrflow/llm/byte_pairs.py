@@ -3,6 +3,9 @@
 The vocabulary is a rank file: one base64 token and its rank per line. A rank
 file names no merges, so every way to build a token from two others becomes a
 merge, in rank order.
+
+Words repeat, so a column of texts is cut into pieces where no token can span the
+cut, and each distinct piece is encoded once.
 """
 
 from __future__ import annotations
@@ -10,21 +13,28 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+from edrflow.llm.words import column_bytes, cut_at_words, text_slices
+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A word of letters up to U+00FF, with the space before it.
+LATIN_WORD = re.compile("[ ]?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
 # Words that the encoder of each Python worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 100_000
 
 
 @lru_cache(maxsize=1)
@@ -44,6 +54,7 @@ class BytePairCodec:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         table = byte_table()
+        self.shown_bytes = {byte: shown for byte, shown in table.items() if byte != ord("\n")}
         shown = {token: "".join(map(table.__getitem__, token)) for token in self.ranks}
         merges = []
         for token in sorted(self.ranks, key=self.ranks.get):
@@ -64,6 +75,29 @@ class BytePairCodec:
         """Token ids of each text, whole; the empty text has none."""
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """Like ``encode``, but a plain word, which the split pattern leaves whole, goes straight to the model."""
+        words = [piece if LATIN_WORD.fullmatch(piece) else "" for piece in pieces]
+        shown = "\n".join(words).encode().decode("latin-1").translate(self.shown_bytes).split("\n")
+        others = iter(self.encode([piece for piece, word in zip(pieces, words) if not word]))
+        tokenize = self.tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] if word else next(others) for word in shown] if pieces else []
+
+    def encode_column(self, column: pa.Array) -> list[list[int]]:
+        """Token ids of each row of a text column; null has none."""
+        data, at = column_bytes(column)
+        starts, ends, keys = cut_at_words(data, at)
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        found = self._encode_pieces([raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        size = np.array([len(ids) for ids in found], dtype=np.int64)
+        begin, size = (np.cumsum(size) - size)[which], size[which]
+        upto = np.concatenate([[0], np.cumsum(size)])
+        flat = np.fromiter((i for ids in found for i in ids), dtype=np.int32)
+        ids = flat[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])].tolist()
+        bounds = upto[np.searchsorted(starts, at)].tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+
     def encode_with_offsets(self, text: str) -> list[tuple[int, int, int]]:
         """(id, first character, end character) of each token. Tokens that share the
         bytes of one character all span that character."""
@@ -108,25 +142,26 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         coder = codec(SparkFiles.get(name))
-        for whole in batches:
-            for start in range(0, whole.num_rows, 64):
-                batch = whole.slice(start, 64)
-                texts = [t or "" for t in batch.column("text").to_pylist()]
-                rows = []
-                for text, ids in zip(texts, coder.encode(texts)):
+        for batch in text_slices(batches):
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            rows = []
+            for text, ids in zip(texts, coder.encode_column(batch.column("text"))):
+                whole, decoded = text.encode(), coder.decode_bytes(ids)
+                if decoded != whole:  # two pieces with one key
+                    ids = coder.encode([text])[0]
                     decoded = coder.decode_bytes(ids)
-                    if decoded != text.encode("utf-8", "surrogatepass"):
-                        raise ValueError("decoding did not restore the text")
-                    if digests:
-                        decimal = ",".join(map(str, ids)).encode()
-                        rows.append((len(ids), hashlib.sha256(decimal).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-                    else:
-                        rows.append((len(ids), ids))
-                counts, *rest = zip(*rows)
-                names = ["ids_sha256", "decoded_sha256"] if digests else ["ids"]
-                types = [pa.string()] * 2 if digests else [pa.list_(pa.int32())]
-                columns = [pa.array(list(c), t) for c, t in zip(rest, types)]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64()), *columns], [id_col, "n_tokens", *names])
+                if decoded != whole:
+                    raise ValueError("decoding did not restore the text")
+                if digests:
+                    decimal = ",".join(map(str, ids)).encode()
+                    rows.append((len(ids), hashlib.sha256(decimal).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+                else:
+                    rows.append((len(ids), ids))
+            counts, *rest = zip(*rows)
+            names = ["ids_sha256", "decoded_sha256"] if digests else ["ids"]
+            types = [pa.string()] * 2 if digests else [pa.list_(pa.int32())]
+            columns = [pa.array(list(c), t) for c, t in zip(rest, types)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64()), *columns], [id_col, "n_tokens", *names])
 
     outputs = "ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>"
     return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(

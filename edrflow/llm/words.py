@@ -19,6 +19,8 @@ SLICE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -131,3 +133,20 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     starts = np.flatnonzero(before & ~space)
     ends = np.flatnonzero(after & ~space) + 1
     return Words(data, starts, ends, span_keys(_CODES[data], starts, ends), np.searchsorted(starts, at))
+
+
+def cut_at_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts (``data[at[i]:at[i + 1]]``) after words: before white space that follows another
+    ASCII character, and before an ASCII character other than a letter that follows a letter up
+    to U+00FF. (start, end, key) of the pieces, which leave out nothing."""
+    space, letter = _SPACE[data], _LETTER[data]
+    ends_letter = letter.copy()
+    # The letters from U+00C0 on are C3 and a second byte; two of these are signs.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    ascii_char = data < 0x80
+    begins = np.zeros(len(data), dtype=bool)
+    begins[1:] = (space[1:] & ~space[:-1] & ascii_char[:-1]) | (ascii_char[1:] & ~letter[1:] & ends_letter[:-1])
+    begins[at[:-1][at[:-1] < len(data)]] = True
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    return starts, ends, span_keys(_CODES[data], starts, ends)

@@ -6,6 +6,7 @@ import os
 import sys
 import unicodedata
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -34,6 +35,13 @@ def test_every_character_between_letters_and_spaces(independent):
         assert ids == independent.encode_ordinary(text), hex(ord(text[1])) if text else ""
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(" \n\t\x1c\x85\u00a0\u3000'sdaéÿ×÷À中1.-")))))
+def test_column_equals_independent_encoder(independent, texts):
+    found = codec(PATH).encode_column(pa.array(texts, pa.string()))
+    assert found == [independent.encode_ordinary(text or "") for text in texts]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.text(alphabet=st.one_of(st.sampled_from(" \n\t'sdé中1.-"), st.characters(codec="utf-8"))))
 def test_any_text_equals_independent_encoder(independent, text):
