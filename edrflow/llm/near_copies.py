@@ -22,8 +22,9 @@ from edrflow.sources.catalog import checkpoint_root
 SHINGLE = 5
 SKETCHES = 24
 SIMILARITY = 0.8
-# Sketches are used in steps; a later one compares only texts not yet in one class.
-STEPS = (0, 3, SKETCHES)
+# Sketches looked at, and whom their members are compared with. The first step finds most
+# classes; the second compares only texts that are not in one class yet.
+STEPS = ((3, ["least"]), (SKETCHES, ["least", "greatest"]))
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**64 - 1, size=SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -143,32 +144,37 @@ def are_near(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bo
     return banded_distance(longer.tolist(), shorter.tolist(), limit) <= limit
 
 
-def _unlinked_pairs(members: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a``, ``b``) of texts that share a sketch and are in different classes so far: every
-    member with those of the least and the greatest class of its sketch."""
+def _unlinked_pairs(members: DataFrame, labels: DataFrame, heads: list[str], similarity: float) -> DataFrame:
+    """Pairs (``head``, ``id``) of texts that share a sketch and are in different classes so far: every
+    member with those of the ``least`` and, where asked for, the ``greatest`` class of its sketch."""
     members = members.join(labels, "id")
     text = F.struct("label", "id", "n_words")
-    heads = members.groupBy("slot", "sketch").agg(F.min(text).alias("least"), F.max(text).alias("greatest"))
-    pairs = members.join(heads.where("least.label <> greatest.label"), ["slot", "sketch"])
-    pairs = pairs.select("id", "label", "n_words", F.explode(F.array("least", "greatest")).alias("head"))
+    groups = members.groupBy("slot", "sketch").agg(F.min(text).alias("least"), F.max(text).alias("greatest"))
+    pairs = members.join(groups.where("least.label <> greatest.label"), ["slot", "sketch"])
+    # The least and the greatest meet once, with the least as head.
+    pairs = pairs.select("id", "label", "n_words", F.col("least.id").alias("first"), F.col("greatest.id").alias("last"), F.explode(F.array(*heads)).alias("head"))
     fits = F.least("n_words", "head.n_words") >= F.greatest("n_words", "head.n_words") * similarity - 1e-6
-    pairs = pairs.where((F.col("label") != F.col("head.label")) & fits)
-    return pairs.select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b")).distinct()
+    pairs = pairs.where((F.col("label") != F.col("head.label")) & fits & ~((F.col("id") == F.col("first")) & (F.col("head.id") == F.col("last"))))
+    return pairs.select(F.col("head.id").alias("head"), "id").distinct()
 
 
 def _verified(whole: DataFrame, pairs: DataFrame, similarity: float, id_type: str) -> DataFrame:
-    """The pairs whose words align, as (``src``, ``dst``)."""
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    words = whole.join(used, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_word_codes, f"id {id_type}, words binary")
-    both = pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+    """The pairs whose words align, as (``src``, ``dst``). Heads are few, so their words join first."""
+
+    def words(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(_word_codes, f"id {id_type}, words binary")
+
+    heads = words(whole.join(pairs.select(F.col("head").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]))
+    members = words(whole.join(pairs.select("id").distinct(), "id", "left_semi"))
+    both = pairs.join(heads.toDF("head", "words_a"), "head").join(members.withColumnRenamed("words", "words_b"), "id")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = zip(batch.column("words_a"), batch.column("words_b"))
             near = [are_near(*(np.frombuffer(t.as_buffer(), np.uint32) for t in pair), similarity) for pair in texts]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(["head", "id"]).filter(pa.array(near, pa.bool_()))
 
-    return both.mapInArrow(verify, f"a {id_type}, b {id_type}").toDF("src", "dst")
+    return both.mapInArrow(verify, f"head {id_type}, id {id_type}").toDF("src", "dst")
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,8 +200,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
 
     members = copies.select("id", "n_words", F.posexplode("sketches").alias("slot", "sketch"))
     labels, links = copies.select("id", F.col("id").alias("label")), None
-    for first, end in zip(STEPS, STEPS[1:]):
-        pairs = _unlinked_pairs(members.where((F.col("slot") >= first) & (F.col("slot") < end)), labels, similarity)
+    for slots, heads in STEPS:
+        pairs = _unlinked_pairs(members.where(F.col("slot") < slots), labels, heads, similarity)
         new = _verified(whole, pairs.checkpoint(), similarity, id_type).checkpoint()
         links = new if links is None else links.union(new)
         linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
