@@ -234,9 +234,9 @@ def dedup_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the checked records split into clean and quarantine; return the quarantine."""
-    checked = records.write_validated(usage_records(spark, data_dir), report_store(spark, data_dir))
-    return checked.where("outcome = 'quarantine'").select(*records.CHECKED_COLUMNS, "problems")
+    """Write the clean and the quarantine table; return the quarantine."""
+    _, quarantine = records.write_validated(usage_records(spark, data_dir), report_store(spark, data_dir))
+    return quarantine.select(*records.CHECKED_COLUMNS, "problems")
 
 
 def quality_report_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,16 +24,17 @@ def latest_documents(config: DataFrame) -> DataFrame:
 
 def region_lookup_rows(config: DataFrame) -> DataFrame:
     """Distinct (ggsn_name, ggsn_ip) pairs of each region's newest document, with the
-    document's name, time and region."""
+    document's name, time and region. A document without pairs gives one row that is
+    not ``listed``, so that it still replaces the region's earlier rows."""
     latest = latest_documents(config)
-    pairs = gateway_listings(config).select("config_file", "ggsn_name", "ggsn_ip")
-    return latest.join(pairs, "config_file").distinct()
+    pairs = gateway_listings(config).select("config_file", "ggsn_name", "ggsn_ip", F.lit(True).alias("listed"))
+    return latest.join(pairs, "config_file", "left").fillna(False, ["listed"]).distinct()
 
 
 def current_lookup(table: DataFrame) -> DataFrame:
     """The current lookup from stored region rows: one row per (ggsn_name, ggsn_ip),
     with the greatest document name holding it."""
-    return table.groupBy("ggsn_name", "ggsn_ip").agg(F.max("config_file").alias("config_file"))
+    return table.where("listed").groupBy("ggsn_name", "ggsn_ip").agg(F.max("config_file").alias("config_file"))
 
 
 def upsert_latest_lookup(store: ReportStore, table: str, config: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def upsert_latest_lookup(store: ReportStore, table: str, config: DataFrame) -> D
     document is newer than the stored one are rewritten, by dynamic partition
     overwrite; other regions stay untouched, and reprocessing an old document
     changes nothing."""
-    incoming = region_lookup_rows(config).select("ggsn_name", "ggsn_ip", "config_file", "modified_at", "region")
+    incoming = region_lookup_rows(config).select("ggsn_name", "ggsn_ip", "listed", "config_file", "modified_at", "region")
     if store.exists(table) or store.has_files(table):
         stored = store.register(table, ["region"])
         stored_docs = stored.groupBy("region").agg(
@@ -99,34 +100,49 @@ def gateway_config_history(config: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
+HISTORY_COLUMNS = ["ggsn_name", "ggsn_ip", "valid_from", "valid_to", "region"]
+
+
+def continued_history(stored: DataFrame, config: DataFrame) -> DataFrame:
+    """The whole history of every region that ``config`` has newer documents for.
+
+    Only documents later than all that the stored history has seen count. An open
+    interval goes on when the first of them lists its pair, and else ends there."""
+    seen = stored.groupBy("region").agg(F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from"))).alias("_seen"))
+    docs = parse_config_documents(config).select("config_file", "region", F.col("modified_at").cast("timestamp_ntz").alias("_at"))
+    docs = docs.join(seen, "region", "left").where(F.col("_seen").isNull() | (F.col("_at") > F.col("_seen")))
+    first = docs.groupBy("region").agg(F.min("_at").alias("_first"))
+    added = gateway_config_history(config.join(docs.select("config_file"), "config_file", "left_semi")).join(first, "region")
+    before = stored.join(first, "region")
+    open_before = before.where("valid_to is null").select(
+        F.col("region").alias("_region"), F.col("ggsn_name").alias("_name"), F.col("ggsn_ip").alias("_ip"), F.col("valid_from").alias("_since"), F.col("_first").alias("_end")
+    )
+    same = (
+        (F.col("region") == F.col("_region"))
+        & F.col("ggsn_name").eqNullSafe(F.col("_name"))
+        & F.col("ggsn_ip").eqNullSafe(F.col("_ip"))
+        & (F.col("valid_from") == F.col("_end"))
+    )
+    current = added.join(open_before, same, "full").select(
+        F.coalesce("ggsn_name", "_name").alias("ggsn_name"),
+        F.coalesce("ggsn_ip", "_ip").alias("ggsn_ip"),
+        F.coalesce("_since", "valid_from").alias("valid_from"),
+        F.when(F.col("region").isNull(), F.col("_end")).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.coalesce("region", "_region").alias("region"),
+    )
+    return before.where("valid_to is not null").select(*HISTORY_COLUMNS).unionByName(current)
+
+
 def merge_config_history(store: ReportStore, table: str, config: DataFrame) -> DataFrame:
     """Keep the history table current as documents arrive, and return it.
 
-    The table is partitioned by region. A region whose newest document is newer
-    than the newest one the table has seen gets its intervals rebuilt from all
-    of its documents: open intervals of pairs missing from the new document
-    are closed at its time, and its new pairs open intervals. Only those
-    regions are rewritten (dynamic partition overwrite); reprocessing old
-    documents changes nothing."""
-    history = gateway_config_history(config)
-    newest = parse_config_documents(config).groupBy("region").agg(
-        F.max(F.col("modified_at").cast("timestamp_ntz")).alias("_newest")
-    )
+    Documents may come one by one or together, in order of time; each closes the open
+    intervals of pairs it lacks and opens intervals for its new ones. The table is
+    partitioned by region, and only regions with newer documents are rewritten.
+    Documents no later than those already merged change nothing."""
     if store.exists(table) or store.has_files(table):
-        stored = store.register(table, ["region"])
-        # Every document time a region has seen is a valid_from or a valid_to.
-        seen = stored.groupBy("region").agg(
-            F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from"))).alias("_stored")
-        )
-        regions = newest.join(seen, "region", "left").where(
-            F.col("_stored").isNull() | (F.col("_newest") > F.col("_stored"))
-        )
-        changed = (
-            history.join(regions.select("region"), "region")
-            .select("ggsn_name", "ggsn_ip", "valid_from", "valid_to", "region")
-        )
         checkpoint_root(store.spark)
-        changed = changed.checkpoint()
+        changed = continued_history(store.register(table, ["region"]), config).select(*HISTORY_COLUMNS).checkpoint()
         (
             changed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -136,7 +152,7 @@ def merge_config_history(store: ReportStore, table: str, config: DataFrame) -> D
         )
         store.spark.catalog.recoverPartitions(store.name(table))
     else:
-        store.overwrite(history.select("ggsn_name", "ggsn_ip", "valid_from", "valid_to", "region"), table, ["region"])
+        store.overwrite(gateway_config_history(config).select(*HISTORY_COLUMNS), table, ["region"])
     store.spark.catalog.refreshTable(store.name(table))
     return store.table(table).select("region", "ggsn_name", "ggsn_ip", "valid_from", "valid_to")
 

@@ -28,23 +28,22 @@ def dedup_usage_records(records: DataFrame) -> DataFrame:
 
 def checked_records(records: DataFrame) -> DataFrame:
     """Records with ``problems``: the codes of the field checks they fail, in order."""
-    return records.select(*CHECKED_COLUMNS, problems().alias("problems"))
+    return records.select("*", problems().alias("problems"))
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
     """Records failing at least one check, with their problems; repeats each kept."""
-    return checked_records(records).where(F.size("problems") > 0)
+    return checked_records(records).where(F.size("problems") > 0).select(*CHECKED_COLUMNS, "problems")
 
 
-def write_validated(records: DataFrame, store: ReportStore, table: str = "usage_checked") -> DataFrame:
-    """Write every record once, partitioned by outcome: 'clean' or 'quarantine'.
-
-    One pass over the input produces both sets; the clean table and the
-    quarantine table are the two partitions, read with partition pruning."""
-    checked = checked_records(records).withColumn(
-        "outcome", F.when(F.size("problems") == 0, "clean").otherwise("quarantine")
-    )
-    return store.overwrite(checked, table, ["outcome"])
+def write_validated(
+    records: DataFrame, store: ReportStore, clean: str = "usage_clean", quarantine: str = "usage_quarantine"
+) -> tuple[DataFrame, DataFrame]:
+    """Write whole records that pass every check to the clean table and the others, with
+    their problems, to the quarantine table. Returns (clean, quarantine)."""
+    checked = checked_records(records)
+    passed = checked.where(F.size("problems") == 0).drop("problems")
+    return store.overwrite(passed, clean), store.overwrite(checked.where(F.size("problems") > 0), quarantine)
 
 
 def quality_report_per_file(records: DataFrame) -> DataFrame:

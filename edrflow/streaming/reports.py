@@ -314,12 +314,13 @@ def upsert_backfill_stream(
     """Merge streamed backfill files into the staged records on the nine shared
     fields, inserting only records not yet present; returns the merged table.
 
-    The merged records are laid out by the date text of their start time, and
-    a batch is compared only with the dates it carries: a broadcast semi-join
+    The merged records are laid out by the date of their start time, those
+    without a readable one together, and a batch is compared only with the dates it carries: a broadcast semi-join
     on that partition column lets the scan skip every other date."""
     ledger = BatchLedger(spark, f"{work}/ledger")
     base_path = f"{work}/base"
-    day = F.substring("sn_start_time", 1, 10)
+    date_text = F.substring("sn_start_time", 1, 10)
+    day = F.when(date_text.rlike(r"\A[0-9]{4}-[01][0-9]-[0-3][0-9]\z"), date_text).otherwise("other")
     schema = StructType(
         [StructField(f, StringType(), True) for f in SHARED_FIELDS] + [StructField("_day", StringType(), True)]
     )

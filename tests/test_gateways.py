@@ -194,10 +194,29 @@ def test_latest_lookup_and_history(inputs, spark, scratch):
                     i += 1
     cols = ["region", "ggsn_name", "ggsn_ip", "valid_from", "valid_to"]
     assert_same_rows(gateway_config.gateway_config_history(config), rows, cols)
-    # Merging: the older revisions first, then all documents; then all again.
-    older = config.where(F.col("config_file").endswith("_r1.xml"))
+    # Merging: one document after the other, then all again.
     hist_store = ReportStore(spark, root=f"{scratch}/history-{len(ref)}", database=f"history_{len(ref)}")
-    gateway_config.merge_config_history(hist_store, "history", older)
-    gateway_config.merge_config_history(hist_store, "history", config)
+    for r in config.select("config_file", "modified_at").distinct().orderBy("modified_at", "config_file").collect():
+        gateway_config.merge_config_history(hist_store, "history", config.where(F.col("config_file") == r["config_file"]))
     merged = gateway_config.merge_config_history(hist_store, "history", config)
     assert_same_rows(merged, rows, cols)
+
+
+def test_newer_document_without_addresses_clears_its_region(spark, scratch):
+    """Made-up documents: region a loses its only address, region b keeps its own."""
+
+    def document(region, revision, rules):
+        xml = f'<config region="{region}" revision="{revision}"><ggsn name="G-{region}">{rules}</ggsn></config>'
+        row = (f"ggsn_{region}_r{revision}.xml", f"2024-01-0{revision} 00:00:00", xml)
+        return spark.createDataFrame([row], "config_file string, at string, xml string").select(
+            "config_file", F.col("at").cast("timestamp").alias("modified_at"), "xml"
+        )
+
+    rule = '<rule><condition value="10.0.0.1"/></rule>'
+    first = document("a", 1, rule).union(document("b", 1, rule))
+    store = ReportStore(spark, root=f"{scratch}/cleared", database="cleared")
+    assert gateway_config.upsert_latest_lookup(store, "lookup", first).count() == 2
+    gateway_config.merge_config_history(store, "history", first)
+    assert [r.ggsn_name for r in gateway_config.upsert_latest_lookup(store, "lookup", document("a", 2, "")).collect()] == ["G-b"]
+    history = gateway_config.merge_config_history(store, "history", document("a", 2, ""))
+    assert {r.region: r.valid_to and r.valid_to.day for r in history.collect()} == {"a": 2, "b": None}

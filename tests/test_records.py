@@ -83,10 +83,10 @@ def test_quarantine_holds_failing_rows_with_reasons(recs, rows, spark, scratch):
     )
     assert got == want
     store = ReportStore(spark, root=f"{scratch}/validated-{len(rows)}", database="validated")
-    table = records.write_validated(recs, store)
-    counts = {r["outcome"]: r["count"] for r in table.groupBy("outcome").count().collect()}
-    assert counts.get("clean", 0) + counts.get("quarantine", 0) == len(rows)
-    assert counts.get("quarantine", 0) == sum(want.values())
+    clean, quarantine = records.write_validated(recs, store)
+    assert clean.columns == recs.columns
+    assert quarantine.columns == [*recs.columns, "problems"]
+    assert (clean.count(), quarantine.count()) == (len(rows) - sum(want.values()), sum(want.values()))
 
 
 def test_quality_report_per_file(recs, rows):
