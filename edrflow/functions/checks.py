@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from edrflow.functions.columns import num, parse_event_time
 
 # A reply code: three digits, the first one 1-5, nothing else.
-REPLY_CODE = r"^[1-5][0-9]{2}$"
+REPLY_CODE = r"^[1-5][0-9]{2}\z"
 
 # A dotted IPv4 address: four groups of one to three digits, nothing else.
-DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 
 def _blank(c: str) -> Column:

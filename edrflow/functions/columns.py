@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 # A byte count is numeric when, trimmed, it is a signed decimal number with an
 # optional fraction and exponent ("12", "-3", "1.5", ".5", "1.234e3").
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A start or end time: 'YYYY-MM-DD HH:MM:SS', a 'T' allowed for the space, an
 # optional fraction of a second. Once this matches, every field sits at a fixed
 # position, so the parts are sliced rather than matched again.
 TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r"(\.[0-9]+)?$"
+    r"(\.[0-9]+)?\z"
 )
 
 # Column names of the usage-record feeds once normalized.

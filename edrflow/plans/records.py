@@ -68,10 +68,10 @@ def quality_report_per_file(records: DataFrame) -> DataFrame:
 def delivery_slot(source_file: Column | str = "source_file") -> Column:
     """The 15-minute delivery slot stamped in the file name, as a zoneless time."""
     name = F.col(source_file) if isinstance(source_file, str) else source_file
-    stamp = F.concat(
-        F.regexp_extract(name, DELIVERY_STAMP, 1), F.regexp_extract(name, DELIVERY_STAMP, 2)
-    )
-    return F.when(name.rlike(DELIVERY_STAMP), F.to_timestamp_ntz(stamp, F.lit("yyyyMMddHHmm")))
+    date, time = F.regexp_extract(name, DELIVERY_STAMP, 1), F.regexp_extract(name, DELIVERY_STAMP, 2)
+    parts = [date.substr(1, 4), date.substr(5, 2), date.substr(7, 2)]
+    text = F.concat(F.concat_ws("-", *parts), F.lit(" "), time.substr(1, 2), F.lit(":"), time.substr(3, 2), F.lit(":00"))
+    return F.when(name.rlike(DELIVERY_STAMP), text.try_cast("timestamp_ntz"))
 
 
 def late_records(records: DataFrame, max_seconds: int = 3600) -> DataFrame:

@@ -11,7 +11,8 @@ from edrflow.functions.checks import FIELD_CHECK_CODES
 from edrflow.functions.columns import SHARED_FIELDS, USAGE_FIELDS
 from edrflow.plans import records
 from edrflow.sources.catalog import ReportStore
-from edrflow.sources.usage import load_usage_records
+from edrflow.sources.usage import CSV_OPTIONS, load_usage_records
+from edrflow.streaming.reports import upsert_backfill_stream
 from tests.support import assert_matches_sql, duckdb_rows
 
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
@@ -132,3 +133,25 @@ def test_merge_backfill(spark, recs, data_dir, scratch):
 def test_quarantine_and_quality_equal_their_sql(recs, data_dir):
     assert_matches_sql(records.quarantined_records(recs), records.VALIDATE_USAGE_RECORDS_SQL, data_dir)
     assert_matches_sql(records.quality_report_per_file(recs), records.QUALITY_REPORT_PER_FILE_SQL, data_dir)
+
+
+def test_odd_texts_stop_nothing(spark):
+    """Made-up records: a file name with an impossible date, and values ending in a line break."""
+    row = dict.fromkeys(USAGE_FIELDS, "1") | {"sn_start_time": "2024-01-01 00:00:00", "http_reply_code": "200\n", "ggsn_ip": "10.0.0.1\n"}
+    rows = [tuple({**row, "source_file": name}.values()) for name in ("edr_a_20240231_0915.csv", "edr_a_20240201_0915.csv")]
+    odd = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*USAGE_FIELDS, "source_file"]))
+    assert [r.source_file for r in records.late_records(odd).collect()] == ["edr_a_20240201_0915.csv"]
+    assert {tuple(r.problems) for r in records.quarantined_records(odd).collect()} == {("bad_reply_code", "bad_gateway_ip")}
+
+
+def test_streamed_backfill_inserts_only_new_records(spark, scratch):
+    """Made-up records whose start times hold no date: blank, missing, epoch seconds."""
+    columns = ", ".join(f"{c} string" for c in SHARED_FIELDS)
+    rows = [("e", start, *("1" * 7)) for start in ("", None, "1700000000", "2024-01-01 00:00:00")]
+    staged = spark.createDataFrame(rows, columns)
+    backfill = spark.createDataFrame([*rows, ("new", "", *("1" * 7))], columns)
+    backfill.coalesce(1).write.options(**CSV_OPTIONS).csv(f"{scratch}/backfill/files")
+    merged = upsert_backfill_stream(spark, staged, f"{scratch}/backfill/files", f"{scratch}/backfill/work")
+    assert sorted((r.sn_end_time, r.sn_start_time or repr(r.sn_start_time)) for r in merged.collect()) == sorted(
+        [("e", "''"), ("e", "None"), ("e", "1700000000"), ("e", "2024-01-01 00:00:00"), ("new", "''")]
+    )
