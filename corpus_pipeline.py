@@ -2,6 +2,8 @@
 
 Each stage takes (spark, documents, data folder). ``run`` writes the result of a stage
 as Parquet under the session's checkpoint folder and the next stage reads it back.
+The first stage numbers the rows, and later ones decide by that number: document ids may
+be missing or occur more than once.
 """
 
 from __future__ import annotations
@@ -21,33 +23,37 @@ from edrflow.sources.catalog import checkpoint_root
 
 # A document goes when no language holds this share of its letters.
 MAIN_LANGUAGE_SHARE = 0.5
+# Number of a row, given once and kept through all stages.
+ROW = "row_id"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a main language and set ``lang`` to it."""
-    found = identify_languages(docs, fit_language_model(docs)).drop("spans")
+    """Drop documents without a main language, set ``lang`` to it and number the rows."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = identify_languages(rows, fit_language_model(docs), id_col="doc")
     found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MAIN_LANGUAGE_SHARE))
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    kept = [F.col("lang_pred").alias(c) if c == "lang" else F.col(f"doc.{c}") for c in docs.columns]
+    return found.select(*kept, F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
-    return docs.join(near_copy_classes(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each class of near copies."""
+    return docs.join(near_copy_classes(docs, id_col=ROW).where("kept").select(ROW), ROW, "left_semi")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur more than once; texts without any stay as they are."""
-    changed = repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept_text")
+    changed = repeated_passages(docs, id_col=ROW).where("n_removed > 0").select(ROW, "kept_text")
     text = F.coalesce("kept_text", "text")
-    joined = docs.join(changed, "doc_id", "left")
+    joined = docs.join(changed, ROW, "left")
     return joined.withColumn("n_chars", F.length(text).cast("long")).withColumn("text", text).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents by target weights, as many tokens as there are; a text may be taken again."""
-    taken = mix_sources(docs, mix_levels(), {"lang": LANGUAGE_WEIGHTS}, max_epochs=2).where("copies > 0")
-    copies = taken.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    taken = mix_sources(docs, mix_levels(), {"lang": LANGUAGE_WEIGHTS}, max_epochs=2, id_col=ROW).where("copies > 0")
+    copies = taken.select(ROW, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return docs.join(copies, ROW).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
