@@ -74,7 +74,7 @@ class AttentionModel:
     def train(self, streams: list[np.ndarray], rate: float = 0.01, seed: int = 2) -> None:
         """Alternate gradient steps for the gates with re-estimates of the distributions."""
         rng = np.random.default_rng(seed)
-        rows = np.concatenate([windows(s)[0] for s in streams])
+        rows = np.concatenate([windows(s, np.array([0, len(s)]))[0] for s in streams])
         vocabulary = len(self.experts)
         share = np.bincount(rows[:, 1:].ravel(), minlength=vocabulary) + 0.01
         share = (share / share.sum()).astype(np.float32)
@@ -124,26 +124,31 @@ class AttentionModel:
         np.add.at(to_embed, ids, to_x)
         return {"embed": to_embed, "query": flat(x, to_q), "key": flat(x, to_k), "value": flat(x, to_v), "gate": flat(hidden, slope)}
 
-    def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
-        """log10 probability of every id of ``stream`` but the first, each scored in one window."""
-        out = np.empty(len(stream) - 1, dtype=np.float64)
-        rows, starts = windows(stream)
+    def log_probabilities(self, stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """log10 probability of every id of the texts ``stream[bounds[i]:bounds[i + 1]]`` but
+        the first of each, which reads only the ids before it in its own text."""
+        out = np.zeros(len(stream), dtype=np.float64)
+        rows, starts, first, stops = windows(stream, bounds)
         for at in range(0, len(rows), 512):
             part, begin = rows[at : at + 512], starts[at : at + 512]
             gates, _ = self.forward(part[:, :-1])
             logs = np.log10(np.einsum("ijk,ijk->ij", gates, self.experts[part[:, 1:]]))
             # A window that is not the first only scores what the one before did not reach.
-            place = begin[:, None] + np.arange(CONTEXT)
-            new = (np.arange(CONTEXT) >= np.where(begin == 0, 0, CONTEXT - STRIDE)[:, None]) & (place < len(out))
+            place = begin[:, None] + np.arange(1, CONTEXT + 1)
+            new = (np.arange(CONTEXT) >= np.where(first[at : at + 512], 0, CONTEXT - STRIDE)[:, None]) & (place < stops[at : at + 512, None])
             out[place[new]] = logs[new]
-        return out
+        return np.delete(out, bounds[:-1])
 
 
-def windows(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping rows of ``CONTEXT + 1`` ids, the last filled up with zeros, and their starts."""
-    starts = np.arange(0, max(1, len(stream) - 1 - (CONTEXT - STRIDE)), STRIDE)
-    filled = np.concatenate([stream, np.zeros(CONTEXT + 1, dtype=stream.dtype)])
-    return filled[starts[:, None] + np.arange(CONTEXT + 1)], starts
+def windows(stream: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping rows of ``CONTEXT + 1`` ids of each text, the last filled up with zeros;
+    where each row starts, whether it is the first of its text, and where that text ends."""
+    count = np.maximum(1, -(-(np.diff(bounds) - 1 - (CONTEXT - STRIDE)) // STRIDE))
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    starts, stops = np.repeat(bounds[:-1], count) + nth * STRIDE, np.repeat(bounds[1:], count)
+    place = starts[:, None] + np.arange(CONTEXT + 1)
+    inside = place < stops[:, None]
+    return np.where(inside, stream[np.where(inside, place, 0)], 0), starts, nth == 0, stops
 
 
 def subword_stream(words: Words, coder: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
@@ -265,8 +270,12 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_dir: str | None = N
             counts = np.insert(known[np.searchsorted(keys, words.keys)] if len(keys) else words.keys, words.bounds[1:], size)
             counted = np.log10(counts + 1.0) - divisor
             stream, starts = subword_stream(words, coder)
-            read = np.add.reduceat(model.value.log_probabilities(np.concatenate([end, stream])), starts)
             bounds = words.bounds + np.arange(len(words.bounds))
+            # Every text is read by itself, after an end.
+            cuts = np.append(starts, len(stream))[bounds]
+            opened = np.insert(stream, np.repeat(cuts[:-1], len(end)), np.tile(end, len(cuts) - 1))
+            logs = model.value.log_probabilities(opened, cuts + len(end) * np.arange(len(cuts)))
+            read = np.add.reduceat(logs, starts)
             texts = np.repeat(bounds[:-1], np.diff(bounds))
             # A text repeats its own words more than the corpus does.
             again = repeated_share(np.insert(words.keys, words.bounds[1:], np.uint64(0)), texts)

@@ -134,3 +134,13 @@ def test_text_scores(spark):
     want = [log(2, 2, 1, 2), log(0, 1, 2), log(2), log(2), log(2, 2, 2, 0, 2)]
     assert [got[i].base_score for i in range(5)] == pytest.approx(want)
     assert all(got[i].score < 0 for i in range(5)) and score_texts(docs.limit(0), F.col("learn")).count() == 0
+
+
+def test_text_scores_do_not_depend_on_other_texts(spark):
+    rng = random.Random(7)
+    pool = [f"{a}{b}" for a in "bdfgklm" for b in ("ar", "en", "il", "ost", "un")]
+    texts = [" ".join(rng.choice(pool) for _ in range(rng.choice([1, 3, 30, 80]))) for _ in range(40)]
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, texts[i % 4], False) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("learn")).collect()}
+    assert [got[100 + i] for i in range(40)] == pytest.approx([got[i % 4] for i in range(40)], rel=1e-9)
