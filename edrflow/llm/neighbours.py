@@ -2,7 +2,9 @@
 
 Vectors within half the linking angle of a leader are all linked to each other, so
 a large group of near copies is one node. A neighbour graph over the leaders starts
-from orderings by random hyperplanes and is refined by comparing the neighbours of
+from orderings by random hyperplanes: as many as it takes for a lone pair just near
+enough to link to come together in one of them, which is measured on sampled nodes
+with a twin at that distance. The graph is refined by comparing the neighbours of
 each node with one another, until no near neighbour is new and an audit finds the
 links of sampled nodes. Links are then settled between members.
 """
@@ -21,9 +23,14 @@ from edrflow.operators.graph import connected_components
 from edrflow.sources.catalog import checkpoint_root
 
 NEIGHBOURS = 8
-# Random orderings that group near copies and start the graph, and bits in each.
+# Random orderings that group near copies, and bits in each.
 ORDERINGS = 4
 BITS = 20
+# Bits of the orderings that start the graph, and nodes compared at once along them.
+PLACE_BITS = 40
+STRETCH = 1_000
+# Nodes given a twin to measure how many lone pairs the orderings bring together.
+TWINS = 1_000
 BLOCK_NODES = 2_000
 # Neighbours of a node compared with each other at once; longer lists are cut into parts.
 LOCAL_JOIN = 48
@@ -85,25 +92,81 @@ def _gather(points: DataFrame, half: float) -> DataFrame:
 EDGE = "a long, b long, cos double"
 
 
-def _first_graph(nodes: DataFrame) -> DataFrame:
-    """Link each node to those next to it in every ordering."""
+def _with_twins(nodes: DataFrame, threshold: float) -> DataFrame:
+    """The nodes (``twin`` is false) and, for ``TWINS`` of them, another vector at exactly the threshold."""
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, labels = batch.column("id").to_numpy(), batch.column("label").to_numpy()
-            vectors = _vectors(batch.column("vec")) if len(ids) else None
-            for step in range(1, min(len(ids), NEIGHBOURS // 2 + 1)):
-                same = labels[step:] == labels[:-step]
-                a, b = ids[:-step][same], ids[step:][same]
-                cos = np.einsum("ij,ij->i", vectors[:-step][same], vectors[step:][same])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([a, b])), pa.array(np.concatenate([b, a])), pa.array(np.concatenate([cos, cos]))], ["a", "b", "cos"])
-
-    orders = [nodes.select("id", "label", "vec", F.col("codes")[n].alias("code")) for n in range(ORDERINGS)]
-    parts = [o.repartitionByRange("label", "code", "id").sortWithinPartitions("label", "code", "id").mapInArrow(neighbours, EDGE) for o in orders]
-    first = parts[0]
-    for part in parts[1:]:
-        first = first.union(part)
-    return first
+            if batch.num_rows:
+                vectors = _vectors(batch.column("vec"))
+                aside = np.array([np.random.default_rng(abs(i)).standard_normal(vectors.shape[1]) for i in batch.column("id").to_pylist()])
+                aside -= np.einsum("ij,ij->i", aside, vectors)[:, None] * vectors
+                aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+                turned = threshold * vectors + math.sqrt(1 - threshold**2) * aside
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(list(turned), pa.list_(pa.float64()))], ["id", "label", "vec"])
+
+    nodes = nodes.select("id", "label", "vec")
+    twins = nodes.orderBy(F.xxhash64(F.lit(7), "id")).limit(TWINS).mapInArrow(turn, "id long, label long, vec array<double>")
+    return nodes.withColumn("twin", F.lit(False)).union(twins.withColumn("twin", F.lit(True)))
+
+
+def _meet(nodes: DataFrame, orderings: range, reach: float, parts: int) -> DataFrame:
+    """Link each node to the nearest of those around it in every ordering; orderings after the
+    first ``ORDERINGS`` only add neighbours within ``reach``. A node that met its twin links to itself."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors = _vectors(batch.column("vec"))
+                planes = [np.random.default_rng([3, n]).standard_normal((vectors.shape[1], PLACE_BITS)) for n in orderings]
+                codes = np.stack([(vectors @ p > 0) @ (1 << np.arange(PLACE_BITS)) for p in planes], axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(codes), pa.list_(pa.int64()))], [*batch.schema.names, "codes"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids, labels, nth = (batch.column(c).to_numpy() for c in ("id", "label", "nth"))
+            twin, vectors = batch.column("twin").to_numpy(zero_copy_only=False), _vectors(batch.column("vec"))
+            least = np.where(nth < ORDERINGS, -1.0, reach)
+            for low in range(0, len(ids), STRETCH):
+                one, two = slice(low, low + STRETCH), slice(low, low + 2 * STRETCH)
+                cos = vectors[one] @ vectors[two].T
+                apart = (labels[one][:, None] != labels[two]) | (nth[one][:, None] != nth[two])
+                same = ids[one][:, None] == ids[two]
+                met = ids[one][(same & ~apart & (twin[one][:, None] != twin[two])).any(axis=1)]
+                cos[apart | same | twin[one][:, None] | twin[two]] = -2.0
+                k = min(NEIGHBOURS, cos.shape[1])
+                best = np.argpartition(cos, -k, axis=1)[:, -k:]
+                near = np.take_along_axis(cos, best, axis=1)
+                x, y = np.nonzero(near >= np.maximum(least[one], -1.5)[:, None])
+                a, b, near = ids[one][x], ids[two][best[x, y]], near[x, y]
+                columns = [np.concatenate(c) for c in ((a, b, met), (b, a, met), (near, near, np.ones(len(met))))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "cos"])
+
+    placed = nodes.mapInArrow(place, "id long, label long, vec array<double>, twin boolean, codes array<long>")
+    placed = placed.select("id", "label", "vec", "twin", F.posexplode("codes").alias("nth", "code")).withColumn("nth", F.col("nth") + orderings.start)
+    order = ["nth", "label", "code", "id"]
+    return placed.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(compare, EDGE)
+
+
+def _first_graph(nodes: DataFrame, threshold: float, reach: float) -> DataFrame:
+    """Neighbours from as many orderings as bring ``WANTED_RECALL`` of the twins together."""
+    both = _with_twins(nodes, threshold).checkpoint()
+    size, wanted = both.count(), WANTED_RECALL * both.where("twin").count()
+    most = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    # Two vectors share each bit with this chance, and must share those that tell stretches apart.
+    meets = (1 - math.acos(threshold) / math.pi) ** math.log2(max(2.0, most / STRETCH))
+    orderings = range(max(ORDERINGS, math.ceil(math.log(1 - WANTED_RECALL) / math.log(1 - meets))))
+    edges, met = None, set()
+    while True:
+        # A task holds several stretches, as those at its ends are cut short.
+        more = _meet(both, orderings, reach, 1 + size * len(orderings) // (8 * STRETCH)).checkpoint()
+        edges = more if edges is None else edges.union(more)
+        met.update(r.a for r in more.where("a = b").select("a").distinct().collect())
+        if len(met) >= wanted:
+            return edges.where("a <> b")
+        orderings = range(orderings.stop, orderings.stop + max(1, orderings.stop // 2))
 
 
 def _nearest(edges: DataFrame, k: int, blocks: int) -> DataFrame:
@@ -147,12 +210,12 @@ def _compare_neighbours(graph: DataFrame, nodes: DataFrame, k: int, blocks: int)
     return rows.groupBy("block").applyInArrow(local_join, EDGE)
 
 
-def _audit(graph: DataFrame, nodes: DataFrame, size: int, reach: float) -> float:
-    """Share of the pairs nearer than ``reach`` that the graph holds, over ``AUDITED`` sampled nodes."""
-    share = min(1.0, AUDITED / max(size, 1))
-    sample = nodes.where(F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("id", "label", "vec").limit(2 * AUDITED).collect()
-    if not sample:
-        return 1.0
+def _audit(graph: DataFrame, nodes: DataFrame, reach: float) -> float:
+    """Share of the pairs nearer than ``reach`` that the graph holds, over ``AUDITED`` sampled nodes.
+
+    It tells whether groups are complete. Where links are so rare that the sample has none,
+    it says nothing; lone pairs were measured by twins when the graph was started."""
+    sample = nodes.select("id", "label", "vec").orderBy(F.xxhash64(F.lit(5), "id")).limit(AUDITED).collect()
     ids, labels = np.array([r.id for r in sample]), np.array([r.label for r in sample])
     vectors = np.array([r.vec for r in sample])
 
@@ -195,7 +258,7 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str =
     reach = math.cos(min(math.pi, angle + 2 * widest))
 
     k = NEIGHBOURS
-    graph = _nearest(_first_graph(nodes), k, blocks).checkpoint()
+    graph = _nearest(_first_graph(nodes, threshold, reach), k, blocks).checkpoint()
     while count > 1:
         better = _nearest(graph.union(_compare_neighbours(graph, nodes, k, blocks)), k, blocks).checkpoint()
         # Only neighbours near enough to hold links matter; the rest need not settle.
@@ -205,7 +268,7 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str =
             continue
         # A list full of links may have left some out.
         full = graph.where(F.col("cos") >= reach).groupBy("a").count().where(F.col("count") >= k)
-        if k < count and (not full.isEmpty() or _audit(graph, nodes, count, max(reach, threshold)) < WANTED_RECALL):
+        if k < count and (not full.isEmpty() or _audit(graph, nodes, max(reach, threshold)) < WANTED_RECALL):
             k *= 2
             continue
         break

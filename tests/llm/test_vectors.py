@@ -1,6 +1,7 @@
 """Vector operators against all pairs, on vectors made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 
 from edrflow.llm.hamming import nearest_codes
 from edrflow.llm.neighbours import link_near_vectors
@@ -30,6 +31,18 @@ def test_links_equal_all_pairs(spark):
     assert got == want
 
 
+def test_lone_pairs_are_found_among_many_vectors(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for i, cos in enumerate(np.linspace(0.935, 0.98, 40)):
+        aside = vectors[i + 100] - vectors[i + 100] @ vectors[i] * vectors[i]
+        vectors[10_000 + i] = cos * vectors[i] + np.sqrt(1 - cos**2) * aside / np.linalg.norm(aside)
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors)), "label": np.ones(len(vectors), dtype=np.int32)}
+    found = link_near_vectors(spark.createDataFrame(pa.table(columns))).where("n_links > 0")
+    assert {(r.vec_id, r.component_id) for r in found.collect()} == {(v, i) for i in range(40) for v in (i, 10_000 + i)}
+
+
 def test_nearest_codes_equal_full_scan(spark):
     rng = np.random.default_rng(5)
     codes = rng.integers(-(2**63), 2**63 - 1, 400)
