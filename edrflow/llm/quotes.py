@@ -1,8 +1,8 @@
 """Link replies to the messages they quote and order conversations by reply.
 
-A quoted line starts with one ``>`` per nesting level. The normalised words of a
-quoted line are hashed and joined to the first message of the conversation that
-wrote them itself.
+A quoted line starts with one ``>`` per nesting level. Neighbouring lines of one level
+form a passage. Its overlapping word sequences are hashed and joined to the first
+message of the conversation that wrote them itself, wherever either breaks its lines.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from edrflow.sources.catalog import checkpoint_root
 
 MARKERS = "^(?:[ \\t]?>)+[ \\t]?"
+# Words hashed together; a shorter quoted passage is looked up as a whole.
+SEQUENCE = 8
 
 
 def quoted_lines(text: Column) -> Column:
@@ -26,10 +28,24 @@ def quoted_lines(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parse)
 
 
-def passage_key(content: Column) -> Column:
-    """Hash of a line's words in lower case; null for a blank line."""
-    normal = F.trim(F.regexp_replace(F.lower(content), "\\s+", " "))
-    return F.when(normal != "", F.xxhash64(normal))
+def passages(messages: DataFrame, keys: list[str], text: Column) -> DataFrame:
+    """``keys``, ``_level`` and ``_words`` (in lower case) of each run of lines of one level; blank lines end none."""
+    start, after = "\x01", "\x02"
+    lines = messages.select(*keys, F.filter(quoted_lines(F.translate(text, start + after, "  ")), lambda line: line.content.rlike("\\S")).alias("_lines"))
+    lines = lines.select(*keys, "_lines", F.concat(F.array(F.lit(-1)), F.col("_lines.level")).alias("_before"))
+
+    def opened(line: Column, nth: Column) -> Column:
+        opens = line.level != F.get("_before", nth)
+        return F.concat(F.when(opens, F.concat(F.lit(start), line.level.cast("string"), F.lit(after))).otherwise(" "), line.content)
+
+    runs = lines.select(*keys, F.explode(F.split(F.array_join(F.transform("_lines", opened), ""), start)).alias("_run")).where("_run <> ''")
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.substring_index("_run", after, -1)), "\\s+", " ")), " ")
+    return runs.select(*keys, F.substring_index("_run", after, 1).cast("int").alias("_level"), words.alias("_words"))
+
+
+def sequence_keys(size: Column) -> Column:
+    """Hashes of all sequences of ``size`` words in ``_words``, which holds at least as many."""
+    return F.transform(F.sequence(F.lit(1), F.size("_words") - size + 1), lambda at: F.xxhash64(F.slice("_words", at, size)))
 
 
 def reply_conversations(messages: DataFrame, thread_col: str, turn_col: str, text_col: str = "text") -> DataFrame:
@@ -38,17 +54,22 @@ def reply_conversations(messages: DataFrame, thread_col: str, turn_col: str, tex
     ``reply_to`` is the turn of the message quoted at the least depth (the latest such one),
     ``root`` the turn at which its chain of replies starts and ``depth`` the replies between.
     Rows come ordered by conversation, root and turn, so a reply follows what it answers.
-    A quote links to the first earlier message of its conversation that wrote the line; a
-    line nobody wrote links to nothing. Null text reads as empty. Messages without a
+    A quote links to the first earlier message of its conversation that wrote ``SEQUENCE`` words
+    of it in a row, or all of a shorter one; words nobody wrote link to nothing. Null text reads as empty. Messages without a
     conversation or turn, and those quoting nothing, start a chain of their own. Repeated
     rows stay, and other columns are kept."""
     checkpoint_root(messages.sparkSession)
     keys = ["_thread", "_turn"]
-    lines = messages.select(F.col(thread_col).alias("_thread"), F.col(turn_col).alias("_turn"), F.explode(quoted_lines(F.col(text_col))).alias("_line"))
-    lines = lines.where("_thread is not null and _turn is not null")
-    passages = lines.select(*keys, F.col("_line.level").alias("_level"), passage_key(F.col("_line.content")).alias("_key")).where("_key is not null")
-    written = passages.where("_level = 0").groupBy("_thread", "_key").agg(F.min("_turn").alias("_origin"))
-    quotes = passages.where("_level > 0").join(written, ["_thread", "_key"]).where("_origin < _turn")
+    placed = messages.select(F.col(thread_col).alias("_thread"), F.col(turn_col).alias("_turn"), F.col(text_col).alias("_text"))
+    read = passages(placed.where("_thread is not null and _turn is not null"), keys, F.col("_text"))
+    read = read.withColumn("_size", F.least(F.size("_words"), F.lit(SEQUENCE)))
+    own, quoted = read.where("_level = 0"), read.where("_level > 0")
+    # Shorter sequences are only needed where a conversation has a quote of that length.
+    short = quoted.where(F.col("_size") < SEQUENCE).select("_thread", "_size").distinct()
+    written = own.where(F.col("_size") == SEQUENCE).union(own.drop("_size").join(short, "_thread").where("size(_words) >= _size").select(own.columns))
+    written = written.select(*keys, F.explode(sequence_keys(F.col("_size"))).alias("_key")).groupBy("_thread", "_key").agg(F.min("_turn").alias("_origin"))
+    quotes = quoted.select(*keys, "_level", F.explode(sequence_keys(F.col("_size"))).alias("_key"))
+    quotes = quotes.join(written, ["_thread", "_key"]).where("_origin < _turn")
     parents = quotes.groupBy(*keys, "_level").agg(F.max("_origin").alias("_origin"))
     parents = parents.groupBy(*keys).agg(F.min_by("_origin", "_level").alias("reply_to")).checkpoint()
 

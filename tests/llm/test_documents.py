@@ -124,6 +124,23 @@ def test_replies_follow_what_they_quote(spark):
     ]
 
 
+def test_quotes_link_however_their_lines_break(spark):
+    # Messages made up for the test.
+    long = "We could meet at the station on Friday, take the early train and be back before it gets dark."
+    rows = [
+        (0, "Any plans?"),
+        (1, long + "\nBring a coat"),
+        (2, "> We could meet at the station on\n> Friday, take the early train and\n> be back before it gets dark. Bring\n> a coat\nFine"),
+        (3, "> take the early train and be back before it\nWhich one?"),
+        (4, "> early train\nAt seven"),
+        (5, "> > be back before it gets\n>\n> > dark.\n> Fine\nGood"),
+        (6, "> early coat\nNo"),
+    ]
+    messages = spark.createDataFrame([(1, *row) for row in rows], "conv long, turn long, text string")
+    got = {r.turn: r.reply_to for r in reply_conversations(messages, "conv", "turn").collect()}
+    assert got == {0: None, 1: None, 2: 1, 3: 1, 4: 1, 5: 2, 6: None}
+
+
 def test_text_scores(spark):
     rows = [(0, "The the cat", True), (1, "a cat", False), (2, None, True), (3, "", False), (4, "the the the new", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
