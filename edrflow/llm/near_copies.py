@@ -3,7 +3,8 @@
 Every five-word sequence of a text is labelled with its occurrence number. Each
 hash function picks the two least of them and keeps their order in the text, so
 a sketch is equal for texts that are close in edit distance, not only in
-vocabulary. Texts sharing a sketch are compared word by word.
+vocabulary. Texts sharing a sketch are compared word by word, unless links already
+connect them or they differ in too many words to be near.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from edrflow.sources.catalog import checkpoint_root
 SHINGLE = 5
 SKETCHES = 24
 SIMILARITY = 0.8
+# Longs of a text's word signature, which has one bit set per kind of word.
+SIGNATURE = 16
 # Sketches looked at, and whom their members are compared with. The first step finds most
-# classes; the second compares only texts that are not in one class yet.
+# classes; the second compares only texts that are not in one class yet. All pairs left
+# between classes follow.
 STEPS = ((3, ["least"]), (SKETCHES, ["least", "greatest"]))
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**64 - 1, size=SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -54,6 +58,13 @@ def order_sketches(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return found
 
 
+def word_signatures(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """``SIGNATURE`` longs per text. A bit that only one of two texts has set stands for a word the other lacks."""
+    bits = np.zeros((len(bounds) - 1, SIGNATURE * 64), dtype=np.uint8)
+    bits[np.repeat(np.arange(len(bits)), np.diff(bounds)), (mix(keys) % np.uint64(SIGNATURE * 64)).astype(np.int64)] = 1
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = split_words(batch.column("text"), lower=True)
@@ -66,8 +77,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at, row in zip(some, kept.view(np.int64)):
                 sketches[at] = row
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("digest"), pa.array(words.counts(), pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
-            ["id", "digest", "n_words", "sketches"],
+            [batch.column("id"), batch.column("digest"), pa.array(words.counts(), pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.array(list(word_signatures(words.keys, words.bounds)), pa.list_(pa.int64()))],
+            ["id", "digest", "n_words", "sketches", "signature"],
         )
 
 
@@ -158,6 +169,28 @@ def _unlinked_pairs(members: DataFrame, labels: DataFrame, heads: list[str], sim
     return pairs.select(F.col("head.id").alias("head"), "id").distinct()
 
 
+def _pairs_left(members: DataFrame, labels: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (``head``, ``id``) that share a sketch, are in different classes and may still be near.
+    Nobody is paired within a class, so members of a group's largest class only meet the others."""
+    members = members.join(labels, "id")
+    classes = members.groupBy("slot", "sketch", "label").agg(F.count("id").alias("n"))
+    mixed = classes.groupBy("slot", "sketch").agg(F.max(F.struct("n", "label")).alias("most"), F.count("label").alias("classes")).where("classes > 1")
+    members = members.join(mixed.select("slot", "sketch", F.col("most.label").alias("largest")), ["slot", "sketch"]).join(signatures, "id").checkpoint()
+    a, b = members.where("label <> largest").alias("a"), members.alias("b")
+    once = (F.col("b.label") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
+    longer = F.greatest("a.n_words", "b.n_words")
+    fits = F.least("a.n_words", "b.n_words") >= longer * similarity - 1e-6
+
+    def lacking(one: str, two: str):
+        """Words of one text that the other lacks, at least; each costs an edit."""
+        return sum((F.bit_count(F.col(f"{one}.signature")[n].bitwiseAND(F.bitwise_not(F.col(f"{two}.signature")[n]))) for n in range(SIGNATURE)), F.lit(0))
+
+    may = F.greatest(lacking("a", "b"), lacking("b", "a")) <= longer * (1 - similarity) + 1e-6
+    same_group = (F.col("a.slot") == F.col("b.slot")) & (F.col("a.sketch") == F.col("b.sketch"))
+    pairs = a.join(b, same_group & (F.col("a.label") != F.col("b.label")) & once & fits & may)
+    return pairs.select(F.col("b.id").alias("head"), F.col("a.id").alias("id")).distinct()
+
+
 def _verified(whole: DataFrame, pairs: DataFrame, similarity: float, id_type: str) -> DataFrame:
     """The pairs whose words align, as (``src``, ``dst``). Heads are few, so their words join first."""
 
@@ -183,8 +216,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
 
     Two texts link when they are equal, or share a sketch and at least ``similarity`` of
     the longer one's words align. Classes are what links connect. Words are compared in
-    lower case (A-Z). In a group sharing a sketch, every text is compared with one of the least
-    and one of the greatest class, so a group costs no more comparisons than twice its members. Texts of
+    lower case (A-Z). In a group sharing a sketch, every text is first compared with one of the
+    least and one of the greatest class, then with all it is not connected to yet. Texts of
     under five words, null and empty ones included, link to equal texts only. Other columns
     are ignored; rows with the same id get the same class; an empty table gives an empty result."""
     checkpoint_root(docs.sparkSession)
@@ -192,16 +225,19 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
     whole = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
     sketched = whole.withColumn("digest", F.sha2(F.col("text"), 256)).mapInArrow(
-        _sketch, f"id {id_type}, digest string, n_words long, sketches array<long>"
+        _sketch, f"id {id_type}, digest string, n_words long, sketches array<long>, signature array<long>"
     )
     sketched = sketched.checkpoint()
-    copies = sketched.groupBy("digest").agg(F.min("id").alias("id"), F.min_by("sketches", "id").alias("sketches"), F.min("n_words").alias("n_words"))
+    copies = sketched.groupBy("digest").agg(F.min("id").alias("id"), F.min_by("sketches", "id").alias("sketches"), F.min("n_words").alias("n_words"), F.min_by("signature", "id").alias("signature"))
     copies = copies.checkpoint()
 
     members = copies.select("id", "n_words", F.posexplode("sketches").alias("slot", "sketch"))
     labels, links = copies.select("id", F.col("id").alias("label")), None
-    for slots, heads in STEPS:
-        pairs = _unlinked_pairs(members.where(F.col("slot") < slots), labels, heads, similarity)
+    for slots, heads in (*STEPS, (SKETCHES, None)):
+        if heads:
+            pairs = _unlinked_pairs(members.where(F.col("slot") < slots), labels, heads, similarity)
+        else:
+            pairs = _pairs_left(members, labels, copies.select("id", "signature"), similarity)
         new = _verified(whole, pairs.checkpoint(), similarity, id_type).checkpoint()
         links = new if links is None else links.union(new)
         linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)

@@ -3,14 +3,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from edrflow.llm.attention import score_texts
 from edrflow.llm.language import fit_language_model, identify_languages
 from edrflow.llm.mixing import mix_sources
-from edrflow.llm.near_copies import are_near, banded_distance, near_copy_classes
+from edrflow.llm.near_copies import SHINGLE, are_near, banded_distance, near_copy_classes, order_sketches
 from edrflow.llm.quotes import reply_conversations
 from edrflow.llm.rules import fit_rules, score_quality
+from edrflow.llm.words import split_words
 from pyspark.sql import functions as F
 
 
@@ -62,6 +64,24 @@ def test_near_copies(spark):
     assert near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_link_like_all_pairs_that_share_a_sketch(spark):
+    rng = random.Random(9)
+    pool = [f"w{i}" for i in range(5000)]
+    original = [rng.choice(pool) for _ in range(200)]
+    texts = [" ".join(rng.choice(pool) if rng.random() < 0.11 else w for w in original) for _ in range(150)]
+    words = split_words(pa.array(texts), lower=True)
+    sketches = order_sketches(words.sequence_keys(SHINGLE)[words.inside(SHINGLE)], np.arange(len(texts) + 1) * (200 - SHINGLE + 1))
+    codes = (words.keys >> np.uint64(32)).astype(np.uint32).reshape(len(texts), 200)
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and (sketches[i] == sketches[j]).any() and are_near(codes[i], codes[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()} == dict(enumerate(label))
+
+
 def test_language_spans(spark):
     english, greek, german = "the cat and the dog sat there with them", "και το σκυλί είναι εδώ με την γάτα", "der hund und die katze sind nicht hier"
     labelled = spark.createDataFrame([(english, "en"), (greek, "el"), (german, "de"), (None, "en"), ("x", None)] * 3, "text string, lang string")
