@@ -1,8 +1,8 @@
 """Log probabilities of texts from a small causal self-attention model in numpy.
 
 The model reads subword ids. At each position one attention head over the ids so
-far chooses how to mix a few distributions over the next id. It is trained on a
-bounded sample. Its word probabilities are interpolated with word frequencies
+far chooses how to mix a few distributions over the next id. It is trained on all
+training texts: tasks add up slopes and counts, and only the model travels. Its word probabilities are interpolated with word frequencies
 counted over the whole corpus and within the text so far, by how well each did on
 the words just before.
 """
@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -27,11 +27,12 @@ from edrflow.llm.byte_pairs import RANK_FILE, SPLIT_PATTERN, share_rank_file
 from edrflow.llm.words import Words, mix, split_words, text_slices
 from edrflow.sources.catalog import checkpoint_root
 
-# Training texts read by the model at most (about; chosen by hash). Word counts use all.
-TRAINING_DOCUMENTS = 800
 CONTEXT, STRIDE = 24, 20
 SIZE, MIXED = 8, 8
 EPOCHS, BATCH = 5, 256
+# Parts of the training texts, chosen by hash; each pass over one moves the gates a step.
+PARTS, PART_TEXTS, RATE = 8, 50, 0.05
+LEARNED = ("embed", "query", "key", "value", "gate")
 # Words whose probabilities so far decide how far to trust the model or the counts.
 TRUST_WORDS = 30
 # Closes every text, and stands before the first.
@@ -71,36 +72,54 @@ class AttentionModel:
         gates /= gates.sum(axis=2, keepdims=True)
         return gates, (x, q, k, v, weights, hidden)
 
-    def train(self, streams: list[np.ndarray], rate: float = 0.01, seed: int = 2) -> None:
-        """Alternate gradient steps for the gates with re-estimates of the distributions."""
-        rng = np.random.default_rng(seed)
-        rows = np.concatenate([windows(s, np.array([0, len(s)]))[0] for s in streams])
-        vocabulary = len(self.experts)
-        share = np.bincount(rows[:, 1:].ravel(), minlength=vocabulary) + 0.01
-        share = (share / share.sum()).astype(np.float32)
-        # Start each distribution from the windows of one random group.
-        group = rng.integers(0, MIXED, len(rows))
-        counts = np.zeros_like(self.experts)
-        np.add.at(counts, (rows[:, 1:], group[:, None]), 1.0)
+    def sums(self, stream: np.ndarray, bounds: np.ndarray, first: bool) -> np.ndarray:
+        """What texts add to a step, in one row: slopes by ``LEARNED``, counts for the
+        distributions, ids predicted. The ``first`` time, windows count for one distribution each."""
+        rows, starts, _, stops = windows(stream, bounds)
+        known = starts[:, None] + np.arange(1, CONTEXT + 1) < stops[:, None]
+        slopes = {name: np.zeros(getattr(self, name).shape) for name in LEARNED}
+        counts = np.zeros(self.experts.shape)
+        for at in range(0, len(rows), BATCH):
+            part, real = rows[at : at + BATCH], known[at : at + BATCH, :, None]
+            ids, following = part[:, :-1], part[:, 1:]
+            if first:
+                group = mix(part.astype(np.uint64).sum(axis=1)) % np.uint64(MIXED)
+                taken = np.broadcast_to(np.eye(MIXED)[group.astype(np.int64)][:, None], (*ids.shape, MIXED))
+            else:
+                gates, kept = self.forward(ids)
+                taken = gates * self.experts[following]
+                taken /= taken.sum(axis=2, keepdims=True)
+                for name, slope in self._slopes(ids, (gates - taken) * real, kept).items():
+                    slopes[name] += slope
+            np.add.at(counts, following, taken * real)
+        return np.concatenate([*(slopes[name].ravel() for name in LEARNED), counts.ravel(), [known.sum()]])
+
+    def train(self, add_up: Callable[[AttentionModel, int | None], np.ndarray], parts: int) -> None:
+        """Alternate gradient steps for the gates with re-estimates of the distributions.
+        ``add_up`` gives the ``sums`` over one part of the texts, or the first ones over all."""
+        shapes = [getattr(self, name).shape for name in LEARNED] + [self.experts.shape]
+        cuts = np.cumsum([np.prod(shape) for shape in shapes])
+        unpack_sums = lambda sums: [part.reshape(shape) for part, shape in zip(np.split(sums, cuts), shapes)]
+        counts = unpack_sums(add_up(self, None))[-1]
+        share = counts.sum(axis=1) + 0.01
+        share /= share.sum()
         self.experts = self._distributions(counts, share)
-        names = ("embed", "query", "key", "value", "gate")
-        first, second = ({n: np.zeros_like(getattr(self, n)) for n in names} for _ in range(2))
+        first, second = ({n: np.zeros(getattr(self, n).shape) for n in LEARNED} for _ in range(2))
         step = 0
         for _ in range(EPOCHS):
-            counts = np.zeros_like(self.experts)
-            order = rng.permutation(len(rows))
-            for at in range(0, len(rows), BATCH):
-                part = rows[order[at : at + BATCH]]
+            counts = np.zeros(self.experts.shape)
+            for part in range(parts):
+                sums = add_up(self, part)
+                if not np.any(sums):
+                    continue
+                *slopes, more = unpack_sums(sums)
+                counts += more
                 step += 1
-                ids, following = part[:, :-1], part[:, 1:]
-                gates, kept = self.forward(ids)
-                taken = gates * self.experts[following]
-                taken /= taken.sum(axis=2, keepdims=True)
-                np.add.at(counts, following, taken)
-                for name, slope in self._slopes(ids, gates - taken, kept).items():
+                for name, slope in zip(LEARNED, slopes):
+                    slope = slope / sums[-1]
                     first[name] += 0.1 * (slope - first[name])
                     second[name] += 0.01 * (slope * slope - second[name])
-                    scale = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+                    scale = RATE * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                     getattr(self, name)[...] -= scale * first[name] / (np.sqrt(second[name]) + 1e-8)
             self.experts = self._distributions(counts, share)
 
@@ -111,7 +130,6 @@ class AttentionModel:
 
     def _slopes(self, ids: np.ndarray, slope: np.ndarray, kept: tuple) -> dict[str, np.ndarray]:
         x, q, k, v, weights, hidden = kept
-        slope = slope / ids.size
         flat = lambda a, b: a.reshape(-1, a.shape[2]).T @ b.reshape(-1, b.shape[2])
         to_hidden = slope @ self.gate.T
         to_x, to_read = to_hidden[:, :, :SIZE].copy(), to_hidden[:, :, SIZE:]
@@ -166,16 +184,46 @@ def subword_stream(words: Words, coder: tiktoken.Encoding) -> tuple[np.ndarray,
     return flat[np.repeat(begin[at] - starts, size[at]) + np.arange(size[at].sum())], starts
 
 
-def train_model(texts: list[str], path: str) -> AttentionModel:
-    """A model of the given training texts."""
-    coder = _subwords(path)
-    model = AttentionModel(coder.n_vocab)
-    if texts:
-        words = split_words(pa.array(texts), lower=True)
-        stream, starts = subword_stream(words, coder)
+def train_model(texts: DataFrame, size: int, name: str) -> AttentionModel:
+    """A model of the ``size`` training texts (column ``text``)."""
+    spark = texts.sparkSession
+    model = AttentionModel(_subwords(SparkFiles.get(name)).n_vocab)
+    if not size:
+        return model
+    parts = min(PARTS, 1 + size // PART_TEXTS)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _subwords(SparkFiles.get(name))
         end = np.array(coder.encode_ordinary(END_WORD), dtype=np.int32)
-        cuts = starts[(words.bounds[1:] + np.arange(len(texts)))] + len(end)
-        model.train([np.concatenate([end, part]) for part in np.split(stream, cuts[:-1])])
+        for batch in text_slices(batches):
+            words = split_words(batch.column("text"), lower=True)
+            stream, starts = subword_stream(words, coder)
+            cuts = np.append(starts, len(stream))[words.bounds + np.arange(len(words.bounds))]
+            ids = [np.concatenate([end, stream[a:b]]).tobytes() for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], ["part", "ids"])
+
+    coded = texts.select(F.pmod(F.xxhash64("text"), F.lit(parts)).alias("id"), "text").mapInArrow(encode, "part long, ids binary").checkpoint()
+
+    def add_up(model: AttentionModel, part: int | None) -> np.ndarray:
+        sent = spark.sparkContext.broadcast(model)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = 0.0
+            for batch in batches:
+                if batch.num_rows:
+                    ids = batch.column("ids").to_pylist()
+                    bounds = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])])
+                    sums = sums + sent.value.sums(np.frombuffer(b"".join(ids), np.int32), bounds, part is None)
+            if np.any(sums):
+                yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+
+        chosen = coded if part is None else coded.where(F.col("part") == part)
+        found = chosen.select("ids").mapInArrow(add, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+        total = found.treeAggregate(0.0, np.add, np.add)
+        sent.destroy()
+        return total
+
+    model.train(add_up, parts)
     return model
 
 
@@ -205,7 +253,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_dir: str | None = N
     and ``score``, both log10 probabilities of the whole text.
 
     Tokens are words in lower case (A-Z) and one end per text. ``training`` marks the rows
-    learned from: all of them count words, a sample trains the attention model. ``base_score``
+    learned from: all of them count words and train the attention model. ``base_score``
     uses the counts alone, adding one to each and to one unknown word; ``score`` interpolates
     them with the model, an unseen word counting at least as that unknown word. Null text reads as
     empty, which is just an end. Other columns are ignored; repeated rows stay; an empty table
@@ -215,12 +263,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_dir: str | None = N
     name = share_rank_file(docs, tokenizer_dir)
     marked = docs.select(F.col(id_col).alias("_doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
     size = marked.where("learn").count()
-    share = int(min(1.0, TRAINING_DOCUMENTS / max(size, 1)) * 1_000_000)
-    sample = marked.where("learn").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-    # One task trains on the bounded sample; the model goes to all others.
-    rank = F.row_number().over(Window.partitionBy().orderBy(F.xxhash64("text"), "text"))
-    texts = [r.text for r in sample.select("text", rank.alias("_n")).where(F.col("_n") <= 2 * TRAINING_DOCUMENTS).toLocalIterator()]
-    model = spark.sparkContext.broadcast(train_model(texts, SparkFiles.get(name)))
+    model = spark.sparkContext.broadcast(train_model(marked.where("learn"), size, name))
 
     dealt, buckets = deal_into_blocks(marked.select(F.struct("_doc", "learn").alias("id"), "text"), "id", "text")
 

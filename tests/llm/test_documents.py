@@ -1,18 +1,21 @@
 """Document operators on small tables made up for the tests, odd rows included."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from edrflow.llm.attention import score_texts
+from edrflow.llm.attention import _subwords, score_texts, train_model
+from edrflow.llm.byte_pairs import share_rank_file
 from edrflow.llm.language import fit_language_model, identify_languages
 from edrflow.llm.mixing import mix_sources
 from edrflow.llm.near_copies import SHINGLE, are_near, banded_distance, near_copy_classes, order_sketches
 from edrflow.llm.quotes import reply_conversations
 from edrflow.llm.rules import fit_rules, score_quality
 from edrflow.llm.words import split_words
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 
@@ -181,3 +184,17 @@ def test_text_scores_do_not_depend_on_other_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
     got = {r.doc_id: r.score for r in score_texts(docs, F.col("learn")).collect()}
     assert [got[100 + i] for i in range(40)] == pytest.approx([got[i % 4] for i in range(40)], rel=1e-9)
+
+
+def test_attention_model_learns_from_every_text(spark):
+    name = share_rank_file(spark.range(0), None)
+    coder = _subwords(SparkFiles.get(name))
+    # One word per text, each with an id of its own.
+    spelled = {i: coder.decode_single_token_bytes(i).decode("ascii", "replace") for i in range(coder.n_vocab)}
+    words = {i: w[1:] for i, w in spelled.items() if re.fullmatch(" [a-z]+", w)}
+    used = list(words)[:3000]
+    assert len(used) == 3000
+    docs = spark.createDataFrame([(words[i],) for i in used], "text string")
+    likely = train_model(docs, len(used), name).experts.sum(axis=1)
+    unseen = np.delete(likely, [*used, *coder.encode_ordinary("\n")])
+    assert likely[used].min() > 5 * unseen.max()
