@@ -1,11 +1,9 @@
-"""Passages that occur more than once, found by relative Lempel-Ziv parsing.
-
-The corpus is cut into reference blocks, and each block is indexed by the keys
-of all its ``window``-word sequences. A document is factored greedily against
-all blocks: a factor starts at a window that some block holds elsewhere and
-goes on for as long as the same block holds the next window too. Windows that
-cross the border of two factors are looked up like all others, so a repeat is
-found wherever it begins, also when no single factor covers it.
+"""Passages that occur more than once, found by counting word sequences.
+
+The corpus is cut into blocks, and the keys of all ``window``-word sequences of
+each block are compared with those of all others. Every sequence that occurs
+elsewhere is removed, wherever the repeat begins. Factors describe the result:
+neighbouring repeated sequences that name the same block. They decide nothing.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ def _window_keys(table: pa.Table, window: int):
 
 
 def _factors(starts: np.ndarray, refs: np.ndarray, window: int) -> list[tuple[int, int, int]]:
-    """Greedy parse of one document: (first word, words, reference block) of each factor."""
+    """Repeated runs of one document: (first word, words, reference block) of each factor."""
     if not len(starts):
         return []
     cut = np.flatnonzero((np.diff(starts) != 1) | (np.diff(refs) != 0)) + 1
@@ -43,7 +41,8 @@ def _factors(starts: np.ndarray, refs: np.ndarray, window: int) -> list[tuple[in
 def repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``n_words``, ``n_removed``, ``kept_text`` (the words
     outside repeated passages, joined by one space), ``kept_sha256`` of it, and ``factors``
-    (first word, length in words, reference block that holds the same words).
+    (first word, length in words, a block that holds each ``window`` words of it, though
+    not always in one run).
 
     A word is removed when some ``window`` consecutive words around it also start at
     another place of the corpus, the same document included. Every occurrence is
