@@ -1,11 +1,12 @@
 """The operators applied to whole tables of a folder: each job takes the session and the
-folder holding ``documents``, ``labels`` and ``embeddings`` as Parquet."""
+folder holding ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edrflow.llm.addresses import judge_addresses
 from edrflow.llm.attention import score_texts
 from edrflow.llm.byte_pairs import encode_documents
 from edrflow.llm.hamming import nearest_codes, sign_codes
@@ -15,6 +16,7 @@ from edrflow.llm.near_copies import near_copy_classes
 from edrflow.llm.neighbours import link_near_vectors
 from edrflow.llm.repeats import repeated_passages
 from edrflow.llm.rules import fit_rules, score_quality
+from edrflow.llm.vector_codes import codebook_digest, compress_vectors
 
 # Shares of the mix: English is cut back, the smaller languages are raised.
 LANGUAGE_WEIGHTS = {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}
@@ -83,3 +85,28 @@ def mix_levels() -> dict:
     """Domain (long or short texts), language and source of a document."""
     long_text = F.coalesce(F.length("text"), F.lit(0)) >= 4000
     return {"domain": F.when(long_text, "long").otherwise("short"), "lang": F.col("lang"), "source": F.col("source")}
+
+
+# Host and path of addresses that are decided without looking at their words.
+ADDRESS_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return judge_addresses(table(spark, data_dir, "pages"), ADDRESS_RULES)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight half-byte codes, with its error and that of all vectors of its label."""
+    found, books = compress_vectors(table(spark, data_dir, "embeddings"))
+    by_label = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return found.join(by_label, found["label"].eqNullSafe(by_label["_label"])).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256")
+    )
