@@ -37,6 +37,9 @@ USAGE_FIELDS = [
     "sn_charging_action",
 ]
 
+# Text buckets of the start time by which staged records and minute reports are partitioned.
+BUCKETS = ["hour", "minute"]
+
 # The nine fields that both the main feed and the backfill feed carry.
 SHARED_FIELDS = USAGE_FIELDS[:9]
 

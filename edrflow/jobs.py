@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import os
 import re
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edrflow.plans import (
     audience,
     calendar,
+    capacity,
     content,
     domains,
     gateways,
     leaderboards,
     models,
+    movements,
     records,
+    restatement,
     subscribers,
     traffic,
 )
@@ -45,8 +49,9 @@ def report_store(spark: SparkSession, data_dir: str) -> ReportStore:
     """The store jobs write their tables to: one database in the session's warehouse
     per input folder, so tables kept across runs (create-once, upserts, merges)
     only ever see runs over the same input."""
-    tag = re.sub(r"[^a-z0-9]+", "_", os.path.basename(data_dir.rstrip("/")).lower()).strip("_")
-    return ReportStore(spark, database=f"edr_reports_{tag}" if tag else "edr_reports")
+    folder = data_dir.rstrip("/")
+    tag = re.sub(r"[^a-z0-9]+", "_", os.path.basename(folder).lower()).strip("_")
+    return ReportStore(spark, database=f"edr_reports_{tag}_{crc32(folder.encode()):08x}")
 
 
 # Hourly leaderboards ---------------------------------------------------------
@@ -73,6 +78,13 @@ def top_subscribers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def top_subscribers_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the stored leaderboards by the backfill and return every place that changed."""
+    return restatement.restate_top_subscribers(
+        usage_records(spark, data_dir), backfill_records(spark, data_dir), report_store(spark, data_dir)
+    )
+
+
 # Domain traffic and content share --------------------------------------------
 
 
@@ -88,6 +100,10 @@ def content_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def attribute_traffic_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.attribute_traffic_by_server(usage_records(spark, data_dir))
+
+
 # Content rankings ------------------------------------------------------------
 
 
@@ -203,6 +219,10 @@ def tonnage_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribers.tonnage_spike_alerts(usage_records(spark, data_dir))
 
 
+def allowance_reached(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.allowance_reached(usage_records(spark, data_dir))
+
+
 # Domain and class reports ----------------------------------------------------
 
 
@@ -247,6 +267,10 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.late_records(usage_records(spark, data_dir))
 
 
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.delivery_gaps(usage_records(spark, data_dir))
+
+
 def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert both feeds' distinct records into the merged record table, and return
     every distinct record with its deliveries and whether only the backfill has it."""
@@ -288,6 +312,14 @@ def busy_minute_per_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     return gateways.busy_minute_per_gateway(usage_records(spark, data_dir), _lookup(spark, data_dir))
 
 
+def gateway_rate_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.gateway_rate_p95(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
+def gateway_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.gateway_handovers(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
 def gateway_ip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gateways.gateway_ip_conflicts(gateway_listings(gateway_config(spark, data_dir)))
 
@@ -350,3 +382,7 @@ def gateway_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_class_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.content_class_from_url(usage_records(spark, data_dir))
+
+
+def predict_returning_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_returning_subscribers(usage_records(spark, data_dir))

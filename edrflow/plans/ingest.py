@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edrflow.functions.columns import normalize_columns, with_time_buckets
+from edrflow.functions.columns import BUCKETS, normalize_columns, with_time_buckets
 from edrflow.sources.catalog import ReportStore
+from edrflow.sources.layouts import read_by_name
 from edrflow.sources.usage import csv_scan
 
 STAGED_TABLE = "partitioned_source_table"
@@ -49,3 +50,11 @@ def ingest_usage_records(
     staged = prepare_delivered(csv_scan(spark, csv_path, multi_line))
     store.overwrite(staged, table, ["hour", "minute"])
     return staged_view(store.table(table))
+
+
+def stage_by_name(spark: SparkSession, paths: list[str], store: ReportStore, table: str = STAGED_TABLE) -> DataFrame:
+    """Stage CSV files of different layouts together, every value under the column its own file names.
+
+    Replaces the staged table like ``ingest_usage_records``; see ``read_by_name`` for the rules."""
+    store.overwrite(with_time_buckets(read_by_name(spark, paths)), table, BUCKETS)
+    return staged_view(store.table(table))

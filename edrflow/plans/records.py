@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edrflow.functions.checks import FIELD_CHECK_CODES, FIELD_CHECKS_SQL, field_checks, problems
@@ -15,6 +15,10 @@ from edrflow.sources.catalog import ReportStore
 # Delivery slot stamp inside a file name: edr_<collector>_<YYYYMMDD>_<HHMM>.csv
 DELIVERY_STAMP = r"_([0-9]{8})_([0-9]{4})\.csv$"
 
+# A collector's file in full, and the minutes between its deliveries.
+COLLECTOR_FILE = r"(?s)\Aedr_(.+)_[0-9]{8}_[0-9]{4}\.csv\z"
+SLOT_MINUTES = 15
+
 CHECKED_COLUMNS = ["source_file", *USAGE_FIELDS[:9]]
 
 
@@ -91,6 +95,32 @@ def late_records(records: DataFrame, max_seconds: int = 3600) -> DataFrame:
     )
 
 
+def delivery_gaps(records: DataFrame) -> DataFrame:
+    """Per collector, each unbroken run of delivery slots without a file: ``first_missing``,
+    ``last_missing`` and ``missing_slots``.
+
+    Every collector is expected in each slot from the earliest to the latest slot seen of any.
+    Gaps lie between neighbouring deliveries, so no grid of all slots is built. File names
+    other than ``edr_<collector>_<YYYYMMDD>_<HHMM>.csv`` with a real date and time are skipped."""
+    files = records.select("source_file").distinct()
+    stamp, epoch = delivery_slot(), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    slot = F.floor(F.timestamp_diff("MINUTE", epoch, stamp) / SLOT_MINUTES)
+    named = files.where(F.col("source_file").rlike(COLLECTOR_FILE) & stamp.isNotNull())
+    delivered = named.select(F.regexp_extract("source_file", COLLECTOR_FILE, 1).alias("collector"), slot.alias("_slot")).distinct()
+    # A delivery just outside the span on either side turns missing ends into ordinary gaps.
+    ends = F.array(delivered.agg(F.min("_slot") - 1).scalar(), delivered.agg(F.max("_slot") + 1).scalar())
+    known = delivered.unionByName(delivered.select("collector").distinct().select("collector", F.explode(ends).alias("_slot")))
+    before = F.lag("_slot").over(Window.partitionBy("collector").orderBy("_slot"))
+    gaps = known.withColumn("_before", before).where(F.col("_slot") - F.col("_before") > 1)
+    time = lambda slot: epoch + F.make_dt_interval(mins=(slot * SLOT_MINUTES).cast("int"))
+    return gaps.select(
+        "collector",
+        time(F.col("_before") + 1).alias("first_missing"),
+        time(F.col("_slot") - 1).alias("last_missing"),
+        (F.col("_slot") - F.col("_before") - 1).alias("missing_slots"),
+    )
+
+
 def merged_deliveries(main: DataFrame, backfill: DataFrame) -> DataFrame:
     """One row per distinct nine-field record of either feed, with the number of
     rows carrying it in both feeds and whether only the backfill has it."""
@@ -135,6 +165,17 @@ SELECT source_file, radius_user_name, sn_start_time, delivery_slot,
        CAST(trunc((epoch_us(delivery_slot) - epoch_us(s)) / 1000000) AS BIGINT) AS lateness_seconds
 FROM t WHERE s IS NOT NULL AND trunc((epoch_us(delivery_slot) - epoch_us(s)) / 1000000) > 3600"""
 
+# Missing deliveries as plain SQL, from the full grid of collectors and slots.
+DELIVERY_GAPS_SQL = """WITH f AS (
+  SELECT DISTINCT regexp_extract(source_file, '^edr_(.+)_[0-9]{8}_[0-9]{4}\\.csv$', 1) AS collector,
+         time_bucket(INTERVAL 15 MINUTE, try_strptime(regexp_extract(source_file, '_([0-9]{8}_[0-9]{4})\\.csv$', 1), '%Y%m%d_%H%M')) AS slot
+  FROM http_edr WHERE regexp_matches(source_file, '^edr_(.+)_[0-9]{8}_[0-9]{4}\\.csv$')),
+d AS (SELECT * FROM f WHERE slot IS NOT NULL),
+g AS (SELECT unnest(generate_series((SELECT min(slot) FROM d), (SELECT max(slot) FROM d), INTERVAL 15 MINUTE)) AS slot),
+m AS (SELECT collector, slot FROM (SELECT DISTINCT collector FROM d), g EXCEPT SELECT collector, slot FROM d),
+n AS (SELECT *, slot - INTERVAL 15 MINUTE * row_number() OVER (PARTITION BY collector ORDER BY slot) AS run FROM m)
+SELECT collector, min(slot) AS first_missing, max(slot) AS last_missing, count(*) AS missing_slots FROM n GROUP BY collector, run"""
+
 MERGE_BACKFILL_SQL = f"""WITH b AS (
   SELECT {", ".join(SHARED_FIELDS)}, true AS main FROM http_edr
   UNION ALL SELECT {", ".join(SHARED_FIELDS)}, false FROM http_edr_backfill)

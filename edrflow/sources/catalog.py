@@ -8,12 +8,18 @@ instead of failing on a location left by an earlier run.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# One row per table and move: where the table's files lie since, and where they lay before.
+MOVES = "move long, table string, folder string, before string, columns string, partition_by array<string>"
+
 
 def warehouse_root(spark: SparkSession) -> str:
     """The session's warehouse folder, the default home of report tables."""
@@ -53,14 +59,15 @@ class ReportStore:
         self.database = database
         self.fmt = fmt
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self._finish_moves()
 
     def name(self, table: str) -> str:
         """Qualified catalog name of a table."""
         return f"`{self.database}`.`{table}`"
 
     def path(self, table: str) -> str:
-        """Folder holding a table's files."""
-        return f"{self.root}/{table}"
+        """Folder holding a table's files: its own name, or where ``replace_together`` has put it."""
+        return f"{self.root}/{self._moves().get(table, {'folder': table})['folder']}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
@@ -94,11 +101,54 @@ class ReportStore:
 
     def drop(self, table: str) -> None:
         """Empty a table and remove it from the catalog, so the next write starts it afresh."""
-        if self.has_rows(table):
-            columns = self.spark.read.format(self.fmt).load(self.path(table)).schema
-            self.spark.createDataFrame([], columns).write.format(self.fmt).mode("overwrite").save(self.path(table))
+        self._empty(self.path(table))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
+    def _empty(self, path: str) -> None:
+        if self._holds_rows(path):
+            columns = self.spark.read.format(self.fmt).load(path).schema
+            self.spark.createDataFrame([], columns).write.format(self.fmt).mode("overwrite").save(path)
+
+    def replace_together(self, tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:
+        """Replace tables, given as (rows, partition columns), so that a stop leaves all old or all new.
+
+        The rows may be read from the tables they replace. They are written to new folders
+        beside the old ones; then a single small file, which appears whole or not at all, makes
+        all of them current. Whatever a stop leaves undone after that (pointing the catalog
+        to the new folders, emptying the old ones) is done when the store is opened again."""
+        moves = self._moves()
+        number = max((m["move"] for m in moves.values()), default=0) + 1
+        rows = []
+        for table, (df, partition_by) in tables.items():
+            folder = f"{table}-{uuid.uuid4().hex}"
+            df = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
+            writer = df.write.format(self.fmt)
+            (writer.partitionBy(*partition_by) if partition_by else writer).save(f"{self.root}/{folder}")
+            before = moves.get(table, {"folder": table})["folder"]
+            rows.append((number, table, folder, before, df.schema.json(), list(partition_by)))
+        self.spark.createDataFrame(rows, MOVES).coalesce(1).write.mode("append").parquet(f"{self.root}/_moves")
+        self._finish_moves()
+
+    def _moves(self) -> dict[str, dict]:
+        """The last move of each table that was ever moved."""
+        try:
+            moves = self.spark.read.schema(MOVES).parquet(f"{self.root}/_moves")
+        except AnalysisException:
+            return {}
+        last = moves.groupBy("table").agg(F.max_by(F.struct(*moves.columns), "move").alias("last"))
+        return {r["table"]: r["last"].asDict() for r in last.collect()}
+
+    def _finish_moves(self) -> None:
+        for table, move in self._moves().items():
+            path = f"{self.root}/{move['folder']}"
+            if self.exists(table):
+                about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'")
+                if not about.first()["data_type"].rstrip("/").endswith(f"/{move['folder']}"):
+                    self.spark.sql(f"DROP TABLE {self.name(table)}")
+            if not self.exists(table) and self._holds_files(path):
+                self.register(table, move["partition_by"], StructType.fromJson(json.loads(move["columns"])))
+            self._empty(f"{self.root}/{move['before']}")
+
     def register(self, table: str, partition_by: Sequence[str] = (), schema: StructType | None = None) -> DataFrame:
         """Register files already in the table's folder as a catalog table, unless it exists.
 
@@ -130,12 +180,18 @@ class ReportStore:
 
     def has_rows(self, table: str) -> bool:
         """True when the table's folder holds rows, registered or not."""
-        return self.has_files(table) and not self.spark.read.format(self.fmt).load(self.path(table)).isEmpty()
+        return self._holds_rows(self.path(table))
 
     def has_files(self, table: str) -> bool:
         """True when the table's folder holds readable files, registered or not."""
+        return self._holds_files(self.path(table))
+
+    def _holds_rows(self, path: str) -> bool:
+        return self._holds_files(path) and not self.spark.read.format(self.fmt).load(path).isEmpty()
+
+    def _holds_files(self, path: str) -> bool:
         try:
-            self.spark.read.format(self.fmt).load(self.path(table)).schema
+            self.spark.read.format(self.fmt).load(path).schema
             return True
         except AnalysisException:
             return False

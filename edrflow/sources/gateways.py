@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edrflow.sources.catalog import external_table
+
 # One <condition>: its value attribute and its <value> child.
 CONDITION_TYPE = "struct<_value: string, value: string>"
 
@@ -93,3 +95,23 @@ def xml_scan(spark: SparkSession, path: str, row_tag: str = "ggsn") -> DataFrame
 def gateway_lookup_from_files(spark: SparkSession, path: str) -> DataFrame:
     """The flat (ggsn_name, ggsn_ip) lookup read straight from XML files."""
     return explode_conditions(xml_scan(spark, path)).select("ggsn_name", "ggsn_ip")
+
+
+def register_gateway_files(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Register the XML files in ``folder`` as table ``name`` unless it exists, and return the table.
+
+    One row per gateway element: ``ggsn_name`` and ``ggsn_ip``, the list of its addresses in
+    document order, repeats kept, empty without any. The table reads the files where they
+    lie: nothing is copied, new files show up in it, and dropping it leaves them alone. It is
+    a view named ``name`` over the raw elements in table ``<name>_elements``."""
+    elements = f"{name}_elements"
+    external_table(spark, elements, GGSN_SCHEMA, folder, "xml", {"rowTag": "ggsn", **XML_OPTIONS})
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {GATEWAY_VIEW_SQL.format(elements=elements)}")
+    return spark.table(name)
+
+
+# A gateway's addresses over its raw element: the value attribute, or else the <value> child.
+GATEWAY_VIEW_SQL = """SELECT _name AS ggsn_name,
+  transform(flatten(transform(coalesce(rule, array()), r -> coalesce(r.condition, array()))),
+            c -> named_struct('value', coalesce(c._value, c.value))) AS ggsn_ip
+FROM {elements}"""

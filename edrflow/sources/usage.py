@@ -45,7 +45,8 @@ def csv_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
 
     ``multi_line`` allows quoted fields that span lines; it makes each file a
     single split, so leave it off for large files without such fields."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).csv(path)
+    # Without a schema of its own, a scan names the columns of all files after one header: others must not differ.
+    return spark.read.options(**CSV_OPTIONS, enforceSchema="false").option("multiLine", multi_line).csv(path)
 
 
 def load_usage_records(spark: SparkSession, path: str) -> DataFrame:
