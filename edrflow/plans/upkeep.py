@@ -33,8 +33,11 @@ def partition_files(table: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def same_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def beside(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", extra: str = "true") -> DataFrame:
+    """Join on ``keys``, NULL equal to NULL; the right side's own columns must have other names."""
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    condition = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]) & F.expr(extra)
+    return left.join(right, condition, how).drop(*[f"_{k}" for k in keys])
 
 
 def compact_table(
@@ -51,27 +54,24 @@ def compact_table(
     log = f"{table}_files"
     found = partition_files(store.table(table), keys).checkpoint()
     if store.exists(log) or store.has_files(log):
-        known = store.register(log)
-        if found.join(known, same_keys(found, known, keys) & (found["names"] == known["names"]), "left_anti").isEmpty():
+        known = store.register(log).select(*keys, F.col("names").alias("_names"))
+        if beside(found, known, keys, "left_anti", "names = _names").isEmpty():
             return found.select(*keys, "records", F.col("files").alias("files_before"), F.col("files").alias("files_after"))
 
     rows = store.table(table)
     wanted = found.select(*keys, F.least("files", F.ceil(F.col("bytes") / file_bytes)).alias("_files"))
-    file = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
     size = found.agg(F.sum("bytes")).first()[0] or 0
     tasks = max(int(store.spark.conf.get("spark.sql.shuffle.partitions")), -(-size // file_bytes))
     ordered = (
-        rows.join(F.broadcast(wanted), same_keys(rows, wanted, keys))
-        .select(*[rows[c] for c in rows.columns], file.alias("_file"))
+        beside(rows, F.broadcast(wanted), keys)
+        .withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
         .repartition(tasks, *keys, "_file")
         .sortWithinPartitions(*keys, order_by)
-        .drop("_file")
     )
-    store.replace_together({table: (ordered, keys)})
+    store.replace_together({table: (ordered.select(*rows.columns), keys)}, ordered=True)
     after = store.overwrite(partition_files(store.table(table), keys), log)
-    return found.join(after, same_keys(found, after, keys)).select(
-        *[found[k] for k in keys], after["records"], found["files"].alias("files_before"), after["files"].alias("files_after")
-    )
+    after = after.select(*keys, F.col("files").alias("files_after"))
+    return beside(found.withColumnRenamed("files", "files_before"), after, keys).select(*keys, "records", "files_before", "files_after")
 
 
 def age_out_records(store: ReportStore, staged: str, archive: str, days_kept: int = 2) -> DataFrame:
@@ -94,6 +94,6 @@ def age_out_records(store: ReportStore, staged: str, archive: str, days_kept: in
         totals = totals.unionByName(store.register(archive))
     if not known or not records.where(old).isEmpty():
         totals = totals.groupBy("hour_start", "radius_user_name").agg(*[F.sum(c).alias(c) for c in ("records", "uplink", "downlink")])
-        detailed = records.where(~old).select(*store.table(staged).columns).hint("rebalance", *BUCKETS)
+        detailed = records.where(~old).select(*store.table(staged).columns)
         store.replace_together({staged: (detailed, BUCKETS), archive: (totals, ())})
     return store.table(archive)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,8 @@ class ReportStore:
         writer = writer.option("path", self.path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+        with _by_all_cores(self.spark):
+            writer.saveAsTable(self.name(table))
         return self.table(table)
 
     def append(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +98,8 @@ class ReportStore:
         writer = writer.option("path", self.path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+        with _by_all_cores(self.spark):
+            writer.saveAsTable(self.name(table))
         return self.table(table)
 
     def drop(self, table: str) -> None:
@@ -109,21 +112,23 @@ class ReportStore:
             columns = self.spark.read.format(self.fmt).load(path).schema
             self.spark.createDataFrame([], columns).write.format(self.fmt).mode("overwrite").save(path)
 
-    def replace_together(self, tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:
+    def replace_together(self, tables: dict[str, tuple[DataFrame, Sequence[str]]], ordered: bool = False) -> None:
         """Replace tables, given as (rows, partition columns), so that a stop leaves all old or all new.
 
         The rows may be read from the tables they replace. They are written to new folders
         beside the old ones; then a single small file, which appears whole or not at all, makes
         all of them current. Whatever a stop leaves undone after that (pointing the catalog
-        to the new folders, emptying the old ones) is done when the store is opened again."""
+        to the new folders, emptying the old ones) is done when the store is opened again.
+        Rows that are ``ordered`` are written as they come, instead of gathered by partition."""
         moves = self._moves()
         number = max((m["move"] for m in moves.values()), default=0) + 1
         rows = []
         for table, (df, partition_by) in tables.items():
             folder = f"{table}-{uuid.uuid4().hex}"
             df = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
-            writer = df.write.format(self.fmt)
-            (writer.partitionBy(*partition_by) if partition_by else writer).save(f"{self.root}/{folder}")
+            writer = (df if ordered else _laid_out(df, partition_by)).write.format(self.fmt)
+            with _by_all_cores(self.spark):
+                (writer.partitionBy(*partition_by) if partition_by else writer).save(f"{self.root}/{folder}")
             before = moves.get(table, {"folder": table})["folder"]
             rows.append((number, table, folder, before, df.schema.json(), list(partition_by)))
         self.spark.createDataFrame(rows, MOVES).coalesce(1).write.mode("append").parquet(f"{self.root}/_moves")
@@ -197,6 +202,19 @@ class ReportStore:
             return False
 
 
+@contextmanager
+def _by_all_cores(spark: SparkSession) -> Iterator[None]:
+    """Let all cores share the writing of a small table into many folders: there, creating
+    the files takes the time, not the rows. Large tables are cut by size either way."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "16KB")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _laid_out(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Cluster rows by their output partition before a partitioned write, so each
     folder is written by few tasks instead of every task writing a small file
