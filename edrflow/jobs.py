@@ -12,6 +12,7 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edrflow.functions.columns import BUCKETS, hour_bucket, minute_bucket
 from edrflow.plans import (
     audience,
     calendar,
@@ -54,6 +55,15 @@ def report_store(spark: SparkSession, data_dir: str) -> ReportStore:
     return ReportStore(spark, database=f"edr_reports_{tag}_{crc32(folder.encode()):08x}")
 
 
+def _stored(store: ReportStore, report: DataFrame, table: str, partition_by: list[str]) -> DataFrame:
+    """Write a report by its time buckets and return what is stored, so it is computed once.
+
+    Folders tell no empty bucket from a missing one; the start time carried along does."""
+    buckets = {"hour": hour_bucket(), "minute": minute_bucket()}
+    stored = store.overwrite(report, table, partition_by)
+    return stored.withColumns({c: buckets[c] for c in partition_by}).select(*report.columns)
+
+
 # Hourly leaderboards ---------------------------------------------------------
 
 
@@ -74,8 +84,7 @@ def top_subscribers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = leaderboards.top_subscribers_report(usage_records(spark, data_dir))
     store = report_store(spark, data_dir)
     store.drop("top_10_customer")
-    store.overwrite(report, "top_10_customer", ["hour"])
-    return report
+    return _stored(store, report, "top_10_customer", ["hour"])
 
 
 def top_subscribers_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +99,12 @@ def top_subscribers_restatement(spark: SparkSession, data_dir: str) -> DataFrame
 
 def domain_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     report = traffic.domain_traffic(usage_records(spark, data_dir))
-    report_store(spark, data_dir).overwrite(report, "count_of_hits_per_domain", ["hour", "minute"])
-    return report
+    return _stored(report_store(spark, data_dir), report, "count_of_hits_per_domain", BUCKETS)
 
 
 def content_share(spark: SparkSession, data_dir: str) -> DataFrame:
     report = traffic.content_share(usage_records(spark, data_dir))
-    report_store(spark, data_dir).overwrite(report, "content_share", ["hour", "minute"])
-    return report
+    return _stored(report_store(spark, data_dir), report, "content_share", BUCKETS)
 
 
 def attribute_traffic_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +128,7 @@ def top_content_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_content_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     report = content.subscriber_content_profile(usage_records(spark, data_dir))
-    report_store(spark, data_dir).overwrite(report, "subscriber_content_profile")
-    return report
+    return report_store(spark, data_dir).overwrite(report, "subscriber_content_profile")
 
 
 # Gateways --------------------------------------------------------------------
@@ -144,8 +150,7 @@ def gateway_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
     report = gateways.gateway_tonnage(
         usage_records(spark, data_dir), gateway_lookup(gateway_config(spark, data_dir))
     )
-    report_store(spark, data_dir).overwrite(report, "tonnage_per_ggsn_name")
-    return report
+    return report_store(spark, data_dir).overwrite(report, "tonnage_per_ggsn_name")
 
 
 def records_with_gateway(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def bipartite_pagerank(
     the left key once; each round then broadcasts the right scores into it,
     forms left scores with a window over that existing layout, and shuffles
     only partial sums per right key. Returns (left scores, right scores) as
-    (id, score)."""
+    (id, score); scores that have not settled after ``max_rounds`` are an error."""
     spark = pairs.sparkSession
     checkpoint_root(spark)
     left_out = pairs.groupBy("left").agg(F.sum("weight").alias("_lw"))
@@ -110,5 +110,7 @@ def bipartite_pagerank(
         )
         if moved < tolerance * rounds_per_checkpoint:
             break
+    else:
+        raise RuntimeError(f"scores still moved by {moved} after {max_rounds} rounds; allow more rounds or a larger tolerance")
     left = with_left_scores(right).select(F.col("left").alias("id"), F.col("_left_score").alias("score")).distinct()
     return left, right

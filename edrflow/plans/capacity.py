@@ -38,8 +38,8 @@ def interval_bytes(records: DataFrame) -> DataFrame:
         return F.struct(*[(v if not isinstance(v, (int, float)) else F.lit(v)).alias(n) for n, v in named.items()])
 
     within = F.array(change(F.col("_first"), F.col("_bytes")))
-    head = F.col("_flow") * ((F.col("_first") + 1) - F.col("_start") / micros)
-    tail = F.col("_flow") * (F.col("_end") / micros - F.col("_last"))
+    head = F.col("_flow") * (((F.col("_first") + 1) * micros - F.col("_start")) / micros)
+    tail = F.col("_flow") * ((F.col("_end") - F.col("_last") * micros) / micros)
     across = F.array(
         change(F.col("_first"), head),
         change(F.col("_first") + 1, 0.0, F.col("_flow"), 1),

@@ -324,9 +324,12 @@ def upsert_backfill_stream(
     schema = StructType(
         [StructField(f, StringType(), True) for f in SHARED_FIELDS] + [StructField("_day", StringType(), True)]
     )
-    staged.select(*SHARED_FIELDS).distinct().withColumn("_day", day).write.mode("ignore").partitionBy(
-        "_day"
-    ).parquet(base_path)
+    # The note that the base is whole comes after it: a copy that was stopped is made again.
+    if ledger.read("base_written") is None:
+        staged.select(*SHARED_FIELDS).distinct().withColumn("_day", day).write.mode("overwrite").partitionBy(
+            "_day"
+        ).parquet(base_path)
+        ledger.write(spark.range(1), "base_written", 0)
     base = spark.read.schema(schema).parquet(base_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

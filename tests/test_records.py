@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from edrflow.functions.checks import FIELD_CHECK_CODES
 from edrflow.functions.columns import SHARED_FIELDS, USAGE_FIELDS
@@ -155,3 +156,13 @@ def test_streamed_backfill_inserts_only_new_records(spark, scratch):
     assert sorted((r.sn_end_time, r.sn_start_time or repr(r.sn_start_time)) for r in merged.collect()) == sorted(
         [("e", "''"), ("e", "None"), ("e", "1700000000"), ("e", "2024-01-01 00:00:00"), ("new", "''")]
     )
+
+
+def test_backfill_stream_survives_a_stopped_first_copy(spark, scratch):
+    """Made-up records; the first copy of the staged ones is stopped after some files."""
+    columns = ", ".join(f"{c} string" for c in SHARED_FIELDS)
+    staged = spark.createDataFrame([(str(i), "2024-01-01 00:00:00", *("1" * 7)) for i in range(6)], columns)
+    staged.limit(1).coalesce(1).write.options(**CSV_OPTIONS).csv(f"{scratch}/stopped/files")
+    staged.limit(1).withColumn("_day", F.lit("2024-01-01")).write.partitionBy("_day").parquet(f"{scratch}/stopped/work/base")
+    for _ in range(2):
+        assert upsert_backfill_stream(spark, staged, f"{scratch}/stopped/files", f"{scratch}/stopped/work").count() == 6
