@@ -25,10 +25,6 @@ SKETCHES = 24
 SIMILARITY = 0.8
 # Longs of a text's word signature, which has one bit set per kind of word.
 SIGNATURE = 16
-# Sketches looked at, and whom their members are compared with. The first step finds most
-# classes; the second compares only texts that are not in one class yet. All pairs left
-# between classes follow.
-STEPS = ((3, ["least"]), (SKETCHES, ["least", "greatest"]))
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**64 - 1, size=SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -66,6 +62,7 @@ def word_signatures(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slots = mix(np.arange(SKETCHES, dtype=np.uint64))
     for batch in text_slices(batches):
         words = split_words(batch.column("text"), lower=True)
         inside = words.inside(SHINGLE)
@@ -73,21 +70,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = np.flatnonzero(np.diff(bounds))
         sketches = [[] for _ in range(batch.num_rows)]
         if len(some):
-            kept = order_sketches(words.sequence_keys(SHINGLE)[inside], np.append(bounds[some], bounds[-1]))
+            kept = order_sketches(words.sequence_keys(SHINGLE)[inside], np.append(bounds[some], bounds[-1])) ^ slots
             for at, row in zip(some, kept.view(np.int64)):
                 sketches[at] = row
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("digest"), pa.array(words.counts(), pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.array(list(word_signatures(words.keys, words.bounds)), pa.list_(pa.int64()))],
-            ["id", "digest", "n_words", "sketches", "signature"],
-        )
-
-
-def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        words = split_words(batch.column("text"), lower=True)
         codes = (words.keys >> np.uint64(32)).astype(np.uint32)
-        rows = [codes[a:b].tobytes() for a, b in zip(words.bounds, words.bounds[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.binary())], ["id", "words"])
+        columns = [
+            *(batch.column(c) for c in ("row", "id", "digest")),
+            pa.array(words.counts(), pa.int64()),
+            pa.array(sketches, pa.list_(pa.int64())),
+            pa.array(list(word_signatures(words.keys, words.bounds)), pa.list_(pa.int64())),
+            pa.array([codes[a:b].tobytes() for a, b in zip(words.bounds, words.bounds[1:])], pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "id", "digest", "n_words", "sketches", "signature", "words"])
 
 
 def banded_distance(a: list[int], b: list[int], limit: int) -> int:
@@ -155,29 +149,30 @@ def are_near(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bo
     return banded_distance(longer.tolist(), shorter.tolist(), limit) <= limit
 
 
-def _unlinked_pairs(members: DataFrame, labels: DataFrame, heads: list[str], similarity: float) -> DataFrame:
-    """Pairs (``head``, ``id``) of texts that share a sketch and are in different classes so far: every
-    member with those of the ``least`` and, where asked for, the ``greatest`` class of its sketch."""
-    members = members.join(labels, "id")
-    text = F.struct("label", "id", "n_words")
-    groups = members.groupBy("slot", "sketch").agg(F.min(text).alias("least"), F.max(text).alias("greatest"))
-    pairs = members.join(groups.where("least.label <> greatest.label"), ["slot", "sketch"])
-    # The least and the greatest meet once, with the least as head.
-    pairs = pairs.select("id", "label", "n_words", F.col("least.id").alias("first"), F.col("greatest.id").alias("last"), F.explode(F.array(*heads)).alias("head"))
+def _pairs_with_heads(members: DataFrame, labels: DataFrame | None, similarity: float) -> DataFrame:
+    """Pairs (``head``, ``row``) of every member of a sketch and the member of the least label there, unless
+    they have the same label already or differ too much in length."""
+    members = members.withColumn("label", F.col("row")) if labels is None else _labelled(members, labels)
+    heads = members.groupBy("sketch").agg(F.min(F.struct("label", "row", "n_words")).alias("head"), F.max("label").alias("_last"))
+    pairs = members.join(heads.where("head.label <> _last"), "sketch").where(F.col("label") != F.col("head.label"))
     fits = F.least("n_words", "head.n_words") >= F.greatest("n_words", "head.n_words") * similarity - 1e-6
-    pairs = pairs.where((F.col("label") != F.col("head.label")) & fits & ~((F.col("id") == F.col("first")) & (F.col("head.id") == F.col("last"))))
-    return pairs.select(F.col("head.id").alias("head"), "id").distinct()
+    return pairs.where(fits).select(F.col("head.row").alias("head"), "row").distinct()
+
+
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members with their ``label``: that of ``labels``, which lists linked texts only, or their own number."""
+    return members.join(labels, "row", "left").withColumn("label", F.coalesce("label", "row"))
 
 
 def _pairs_left(members: DataFrame, labels: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (``head``, ``id``) that share a sketch, are in different classes and may still be near.
+    """All pairs (``head``, ``row``) that share a sketch, have different labels and may still be near.
     Nobody is paired within a class, so members of a group's largest class only meet the others."""
-    members = members.join(labels, "id")
-    classes = members.groupBy("slot", "sketch", "label").agg(F.count("id").alias("n"))
-    mixed = classes.groupBy("slot", "sketch").agg(F.max(F.struct("n", "label")).alias("most"), F.count("label").alias("classes")).where("classes > 1")
-    members = members.join(mixed.select("slot", "sketch", F.col("most.label").alias("largest")), ["slot", "sketch"]).join(signatures, "id").checkpoint()
+    members = _labelled(members, labels)
+    classes = members.groupBy("sketch", "label").agg(F.count("row").alias("n"))
+    mixed = classes.groupBy("sketch").agg(F.max(F.struct("n", "label")).alias("most"), F.count("label").alias("classes")).where("classes > 1")
+    members = members.join(mixed.select("sketch", F.col("most.label").alias("largest")), "sketch").join(signatures, "row").checkpoint()
     a, b = members.where("label <> largest").alias("a"), members.alias("b")
-    once = (F.col("b.label") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
+    once = (F.col("b.label") == F.col("b.largest")) | (F.col("a.row") < F.col("b.row"))
     longer = F.greatest("a.n_words", "b.n_words")
     fits = F.least("a.n_words", "b.n_words") >= longer * similarity - 1e-6
 
@@ -186,62 +181,59 @@ def _pairs_left(members: DataFrame, labels: DataFrame, signatures: DataFrame, si
         return sum((F.bit_count(F.col(f"{one}.signature")[n].bitwiseAND(F.bitwise_not(F.col(f"{two}.signature")[n]))) for n in range(SIGNATURE)), F.lit(0))
 
     may = F.greatest(lacking("a", "b"), lacking("b", "a")) <= longer * (1 - similarity) + 1e-6
-    same_group = (F.col("a.slot") == F.col("b.slot")) & (F.col("a.sketch") == F.col("b.sketch"))
-    pairs = a.join(b, same_group & (F.col("a.label") != F.col("b.label")) & once & fits & may)
-    return pairs.select(F.col("b.id").alias("head"), F.col("a.id").alias("id")).distinct()
+    pairs = a.join(b, (F.col("a.sketch") == F.col("b.sketch")) & (F.col("a.label") != F.col("b.label")) & once & fits & may)
+    return pairs.select(F.col("b.row").alias("head"), F.col("a.row").alias("row")).distinct()
 
 
-def _verified(whole: DataFrame, pairs: DataFrame, similarity: float, id_type: str) -> DataFrame:
-    """The pairs whose words align, as (``src``, ``dst``). Heads are few, so their words join first."""
-
-    def words(texts: DataFrame) -> DataFrame:
-        return texts.mapInArrow(_word_codes, f"id {id_type}, words binary")
-
-    heads = words(whole.join(pairs.select(F.col("head").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    members = words(whole.join(pairs.select("id").distinct(), "id", "left_semi"))
-    both = pairs.join(heads.toDF("head", "words_a"), "head").join(members.withColumnRenamed("words", "words_b"), "id")
+def _verified(words: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose words align, as (``src``, ``dst``)."""
+    both = pairs.join(words.toDF("head", "words_a"), "head").join(words.withColumnRenamed("words", "words_b"), "row")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = zip(batch.column("words_a"), batch.column("words_b"))
             near = [are_near(*(np.frombuffer(t.as_buffer(), np.uint32) for t in pair), similarity) for pair in texts]
-            yield batch.select(["head", "id"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(["head", "row"]).filter(pa.array(near, pa.bool_()))
+
+    return both.mapInArrow(verify, "head long, row long").toDF("src", "dst").checkpoint()
 
-    return both.mapInArrow(verify, f"head {id_type}, id {id_type}").toDF("src", "dst")
+
+def _components(links: DataFrame) -> DataFrame:
+    """(``row``, ``label``) of all linked texts."""
+    return connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links).withColumnRenamed("id", "row")
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, ``class_id`` (least id of its class) and ``kept``
-    (is it that document?).
+    """One row per row of ``docs``: ``id_col``, ``class_id`` (least id of its class) and ``kept`` (has it that id?).
 
     Two texts link when they are equal, or share a sketch and at least ``similarity`` of
     the longer one's words align. Classes are what links connect. Words are compared in
     lower case (A-Z). In a group sharing a sketch, every text is first compared with one of the
-    least and one of the greatest class, then with all it is not connected to yet. Texts of
-    under five words, null and empty ones included, link to equal texts only. Other columns
-    are ignored; rows with the same id get the same class; an empty table gives an empty result."""
+    least class, then with all it is not connected to yet. Texts of under five words, null and
+    empty ones included, link to equal texts only. Ids may be missing or repeat: every row has
+    the class of its own text, and a class without any id has a null one. Other columns are
+    ignored; an empty table gives an empty result."""
     checkpoint_root(docs.sparkSession)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    whole = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    sketched = whole.withColumn("digest", F.sha2(F.col("text"), 256)).mapInArrow(
-        _sketch, f"id {id_type}, digest string, n_words long, sketches array<long>, signature array<long>"
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    sketched = texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(
+        _sketch, f"row long, id {id_type}, digest binary, n_words long, sketches array<long>, signature array<long>, words binary"
     )
     sketched = sketched.checkpoint()
-    copies = sketched.groupBy("digest").agg(F.min("id").alias("id"), F.min_by("sketches", "id").alias("sketches"), F.min("n_words").alias("n_words"), F.min_by("signature", "id").alias("signature"))
-    copies = copies.checkpoint()
-
-    members = copies.select("id", "n_words", F.posexplode("sketches").alias("slot", "sketch"))
-    labels, links = copies.select("id", F.col("id").alias("label")), None
-    for slots, heads in (*STEPS, (SKETCHES, None)):
-        if heads:
-            pairs = _unlinked_pairs(members.where(F.col("slot") < slots), labels, heads, similarity)
-        else:
-            pairs = _pairs_left(members, labels, copies.select("id", "signature"), similarity)
-        new = _verified(whole, pairs.checkpoint(), similarity, id_type).checkpoint()
-        links = new if links is None else links.union(new)
-        linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
-        labels = copies.select("id").join(linked, "id", "left").select("id", F.coalesce("label", "id").alias("label")).checkpoint()
-    classes = copies.select("digest", "id").join(labels, "id").select("digest", F.col("label").alias("class_id"))
-    found = sketched.select("id", "digest").join(classes, "digest")
-    return found.select(F.col("id").alias(id_col), "class_id", (F.col("id") == F.col("class_id")).alias("kept"))
+    # The first row of equal texts stands for all of them.
+    copies = sketched.groupBy("digest").agg(F.min("row").alias("row"), F.min("id").alias("id")).checkpoint()
+    first = sketched.select("row", "n_words", "sketches", "signature").join(copies.select("row"), "row", "left_semi")
+    members = first.select("row", "n_words", F.explode("sketches").alias("sketch"))
+    shared = members.groupBy("sketch").agg(F.count("row").alias("n")).where("n > 1")
+    members = members.join(shared, "sketch", "left_semi").checkpoint()
+    words = sketched.select("row", "words")
+
+    near = _verified(words, _pairs_with_heads(members, None, similarity), similarity)
+    labels = _components(near)
+    left = _verified(words, _pairs_left(members, labels, first.select("row", "signature"), similarity), similarity)
+    if not left.isEmpty():
+        labels = _components(near.union(left))
+    classes = _labelled(copies, labels.checkpoint())
+    least = classes.groupBy("label").agg(F.min("id").alias("class_id"))
+    found = sketched.select("id", "digest").join(classes.join(least, "label").select("digest", "class_id"), "digest")
+    return found.select(F.col("id").alias(id_col), "class_id", F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))

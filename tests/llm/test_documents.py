@@ -67,6 +67,15 @@ def test_near_copies(spark):
     assert near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(5, text), (5, "another text"), (5, text), (None, text + " more"), (None, "alone"), (None, "alone"), (7, "w " * 50_000), (3, "w " * 49_000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = sorted((str(r.doc_id), str(r.class_id), r.kept) for r in near_copy_classes(docs).collect())
+    want = [(5, 5, True)] * 3 + [(None, 5, False), (None, None, True), (None, None, True), (7, 3, False), (3, 3, True)]
+    assert got == sorted((str(i), str(c), k) for i, c, k in want)
+
+
 def test_near_copies_link_like_all_pairs_that_share_a_sketch(spark):
     rng = random.Random(9)
     pool = [f"w{i}" for i in range(5000)]
