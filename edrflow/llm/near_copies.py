@@ -10,6 +10,7 @@ connect them or they differ in too many words to be near.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from edrflow.sources.catalog import checkpoint_root
 SHINGLE = 5
 SKETCHES = 24
 SIMILARITY = 0.8
+# Sketches by which most classes are found.
+FIRST_SLOTS = 3
 # Longs of a text's word signature, which has one bit set per kind of word.
 SIGNATURE = 16
 
@@ -223,17 +226,21 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
     # The first row of equal texts stands for all of them.
     copies = sketched.groupBy("digest").agg(F.min("row").alias("row"), F.min("id").alias("id")).checkpoint()
     first = sketched.select("row", "n_words", "sketches", "signature").join(copies.select("row"), "row", "left_semi")
-    members = first.select("row", "n_words", F.explode("sketches").alias("sketch"))
+    members = first.select("row", "n_words", F.posexplode("sketches").alias("slot", "sketch"))
     shared = members.groupBy("sketch").agg(F.count("row").alias("n")).where("n > 1")
     members = members.join(shared, "sketch", "left_semi").checkpoint()
     words = sketched.select("row", "words")
 
-    near = _verified(words, _pairs_with_heads(members, None, similarity), similarity)
-    labels = _components(near)
-    left = _verified(words, _pairs_left(members, labels, first.select("row", "signature"), similarity), similarity)
-    if not left.isEmpty():
-        labels = _components(near.union(left))
-    classes = _labelled(copies, labels.checkpoint())
+    # Few sketches join most classes. The others are only looked at across classes, first with one head
+    # a group, then with all that is left, so a large class costs a few rows a text.
+    links = _verified(words, _pairs_with_heads(members.where(F.col("slot") < FIRST_SLOTS), None, similarity), similarity)
+    labels = _components(links)
+    for pairs_across in (_pairs_with_heads, partial(_pairs_left, signatures=first.select("row", "signature"))):
+        new = _verified(words, pairs_across(members, labels, similarity=similarity), similarity)
+        if not new.isEmpty():
+            links = links.union(new)
+            labels = _components(links)
+    classes = _labelled(copies, labels)
     least = classes.groupBy("label").agg(F.min("id").alias("class_id"))
     found = sketched.select("id", "digest").join(classes.join(least, "label").select("digest", "class_id"), "digest")
     return found.select(F.col("id").alias(id_col), "class_id", F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
