@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from edrflow.llm.words import mix, split_words, text_slices
 from edrflow.operators.graph import connected_components
+from edrflow.operators.joins import join_dimension
 from edrflow.sources.catalog import checkpoint_root
 
 SHINGLE = 5
@@ -189,7 +190,9 @@ def _pairs_left(members: DataFrame, labels: DataFrame, signatures: DataFrame, si
 
 
 def _verified(words: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose words align, as (``src``, ``dst``)."""
+    """The pairs whose words align, as (``src``, ``dst``). Only words of texts in a pair are moved."""
+    pairs = pairs.checkpoint()
+    words = join_dimension(words, pairs.select(F.explode(F.array("head", "row")).alias("row")).distinct(), "row", "left_semi")
     both = pairs.join(words.toDF("head", "words_a"), "head").join(words.withColumnRenamed("words", "words_b"), "row")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
