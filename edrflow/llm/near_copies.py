@@ -27,6 +27,8 @@ SKETCHES = 24
 SIMILARITY = 0.8
 # Sketches by which most classes are found.
 FIRST_SLOTS = 3
+# Words of all texts in a pair that are sent to every task; more are shuffled.
+BROADCAST_BYTES = 16 << 20
 # Longs of a text's word signature, which has one bit set per kind of word.
 SIGNATURE = 16
 
@@ -193,7 +195,10 @@ def _verified(words: DataFrame, pairs: DataFrame, similarity: float) -> DataFram
     """The pairs whose words align, as (``src``, ``dst``). Only words of texts in a pair are moved."""
     pairs = pairs.checkpoint()
     words = join_dimension(words, pairs.select(F.explode(F.array("head", "row")).alias("row")).distinct(), "row", "left_semi")
-    both = pairs.join(words.toDF("head", "words_a"), "head").join(words.withColumnRenamed("words", "words_b"), "row")
+    few = (words.agg(F.sum(F.octet_length("words"))).first()[0] or 0) <= BROADCAST_BYTES
+    heads, members = words.toDF("head", "words_a"), words.withColumnRenamed("words", "words_b")
+    # Otherwise every pair would be shuffled with the words of its head.
+    both = pairs.join(F.broadcast(heads) if few else heads, "head").join(F.broadcast(members) if few else members, "row")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
