@@ -10,7 +10,6 @@ connect them or they differ in too many words to be near.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ SIMILARITY = 0.8
 # Sketches by which most classes are found.
 FIRST_SLOTS = 3
 # Words of all texts in a pair that are sent to every task; more are shuffled.
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 8 << 20
 # Longs of a text's word signature, which has one bit set per kind of word.
 SIGNATURE = 16
 
@@ -209,6 +208,14 @@ def _verified(words: DataFrame, pairs: DataFrame, similarity: float) -> DataFram
     return both.mapInArrow(verify, "head long, row long").toDF("src", "dst").checkpoint()
 
 
+def _nearby_labels(links: DataFrame) -> DataFrame:
+    """(``row``, ``label``) of texts linked to a head: its least head, or that one's. Equal labels are connected,
+    while different ones may be, too: enough to leave out most pairs, at a fraction of the cost of components."""
+    hop = links.groupBy(F.col("dst").alias("row")).agg(F.min("src").alias("label"))
+    above = hop.select(F.col("row").alias("label"), F.col("label").alias("_above"))
+    return hop.join(above, "label", "left").select("row", F.coalesce("_above", "label").alias("label"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """(``row``, ``label``) of all linked texts."""
     return connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links).withColumnRenamed("id", "row")
@@ -242,12 +249,11 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
     # Few sketches join most classes. The others are only looked at across classes, first with one head
     # a group, then with all that is left, so a large class costs a few rows a text.
     links = _verified(words, _pairs_with_heads(members.where(F.col("slot") < FIRST_SLOTS), None, similarity), similarity)
+    links = links.union(_verified(words, _pairs_with_heads(members, _nearby_labels(links), similarity), similarity))
     labels = _components(links)
-    for pairs_across in (_pairs_with_heads, partial(_pairs_left, signatures=first.select("row", "signature"))):
-        new = _verified(words, pairs_across(members, labels, similarity=similarity), similarity)
-        if not new.isEmpty():
-            links = links.union(new)
-            labels = _components(links)
+    left = _verified(words, _pairs_left(members, labels, first.select("row", "signature"), similarity), similarity)
+    if not left.isEmpty():
+        labels = _components(links.union(left))
     classes = _labelled(copies, labels)
     least = classes.groupBy("label").agg(F.min("id").alias("class_id"))
     found = sketched.select("id", "digest").join(classes.join(least, "label").select("digest", "class_id"), "digest")
