@@ -1,15 +1,17 @@
 """Link replies to the messages they quote and order conversations by reply.
 
 A quoted line starts with one ``>`` per nesting level. Neighbouring lines of one level
-form a passage. Its overlapping word sequences are hashed and joined to the first
-message of the conversation that wrote them itself, wherever either breaks its lines.
+form a passage. Its hash, without case and line breaks, is joined to the first message of
+the conversation that wrote just that passage. Only passages nobody wrote as a whole, such
+as shortened ones, are looked up by their overlapping word sequences.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edrflow.operators.joins import join_dimension
 from edrflow.sources.catalog import checkpoint_root
 
 MARKERS = "^(?:[ \\t]?>)+[ \\t]?"
@@ -29,7 +31,7 @@ def quoted_lines(text: Column) -> Column:
 
 
 def passages(messages: DataFrame, keys: list[str], text: Column) -> DataFrame:
-    """``keys``, ``_level`` and ``_words`` (in lower case) of each run of lines of one level; blank lines end none."""
+    """``keys``, ``_level``, ``_passage`` (lower case, single spaces) and its hash ``_key`` of each run of lines of one level; blank lines end none."""
     start, after = "\x01", "\x02"
     lines = messages.select(*keys, F.filter(quoted_lines(F.translate(text, start + after, "  ")), lambda line: line.content.rlike("\\S")).alias("_lines"))
     lines = lines.select(*keys, "_lines", F.concat(F.array(F.lit(-1)), F.col("_lines.level")).alias("_before"))
@@ -39,8 +41,9 @@ def passages(messages: DataFrame, keys: list[str], text: Column) -> DataFrame:
         return F.concat(F.when(opens, F.concat(F.lit(start), line.level.cast("string"), F.lit(after))).otherwise(" "), line.content)
 
     runs = lines.select(*keys, F.explode(F.split(F.array_join(F.transform("_lines", opened), ""), start)).alias("_run")).where("_run <> ''")
-    words = F.split(F.trim(F.regexp_replace(F.lower(F.substring_index("_run", after, -1)), "\\s+", " ")), " ")
-    return runs.select(*keys, F.substring_index("_run", after, 1).cast("int").alias("_level"), words.alias("_words"))
+    passage = F.trim(F.regexp_replace(F.lower(F.substring_index("_run", after, -1)), "\\s+", " "))
+    runs = runs.select(*keys, F.substring_index("_run", after, 1).cast("int").alias("_level"), passage.alias("_passage"))
+    return runs.withColumn("_key", F.xxhash64("_passage"))
 
 
 def sequence_keys(size: Column) -> Column:
@@ -48,28 +51,50 @@ def sequence_keys(size: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size("_words") - size + 1), lambda at: F.xxhash64(F.slice("_words", at, size)))
 
 
+def first_writers(written: DataFrame) -> DataFrame:
+    """The first turn of each conversation that holds each key."""
+    return written.groupBy("_thread", "_key").agg(F.min("_turn").alias("_origin"))
+
+
+def partial_quotes(read: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """Links of the ``unmatched`` passages to the first earlier messages that wrote ``SEQUENCE`` words of them in a row."""
+    read = read.withColumn("_words", F.split("_passage", " ")).withColumn("_size", F.least(F.size("_words"), F.lit(SEQUENCE)))
+    quoted = read.where("_level > 0").join(unmatched, ["_thread", "_turn", "_level", "_key"], "left_semi")
+    own = join_dimension(read.where("_level = 0"), unmatched.select("_thread").distinct(), "_thread", "left_semi")
+    # Shorter sequences are only needed where a conversation has a quote of that length.
+    short = quoted.where(F.col("_size") < SEQUENCE).select("_thread", "_size").distinct()
+    own = own.where(F.col("_size") == SEQUENCE).union(own.drop("_size").join(short, "_thread").where("size(_words) >= _size").select(own.columns))
+    written = first_writers(own.select("_thread", "_turn", F.explode(sequence_keys(F.col("_size"))).alias("_key")))
+    quotes = quoted.select("_thread", "_turn", "_level", F.explode(sequence_keys(F.col("_size"))).alias("_key"))
+    return quotes.join(written, ["_thread", "_key"]).where("_origin < _turn").select("_thread", "_turn", "_level", "_origin")
+
+
 def reply_conversations(messages: DataFrame, thread_col: str, turn_col: str, text_col: str = "text") -> DataFrame:
     """The messages with ``text_col`` freed of quoted lines, plus ``reply_to``, ``root`` and ``depth``.
 
     ``reply_to`` is the turn of the message quoted at the least depth (the latest such one),
     ``root`` the turn at which its chain of replies starts and ``depth`` the replies between.
     Rows come ordered by conversation, root and turn, so a reply follows what it answers.
-    A quote links to the first earlier message of its conversation that wrote ``SEQUENCE`` words
-    of it in a row, or all of a shorter one; words nobody wrote link to nothing. Null text reads as empty. Messages without a
+    A quoted passage links to the first earlier message of its conversation that wrote just
+    this passage, else to those that first wrote any ``SEQUENCE`` words of it in a row, or all of a
+    shorter one; words nobody wrote link to nothing. Null text reads as empty. Messages without a
     conversation or turn, and those quoting nothing, start a chain of their own. Repeated
-    rows stay, and other columns are kept."""
+    rows stay. Input columns named like the three new ones are replaced, all others kept;
+    an empty table gives an empty result."""
     checkpoint_root(messages.sparkSession)
     keys = ["_thread", "_turn"]
     placed = messages.select(F.col(thread_col).alias("_thread"), F.col(turn_col).alias("_turn"), F.col(text_col).alias("_text"))
     read = passages(placed.where("_thread is not null and _turn is not null"), keys, F.col("_text"))
-    read = read.withColumn("_size", F.least(F.size("_words"), F.lit(SEQUENCE)))
-    own, quoted = read.where("_level = 0"), read.where("_level > 0")
-    # Shorter sequences are only needed where a conversation has a quote of that length.
-    short = quoted.where(F.col("_size") < SEQUENCE).select("_thread", "_size").distinct()
-    written = own.where(F.col("_size") == SEQUENCE).union(own.drop("_size").join(short, "_thread").where("size(_words) >= _size").select(own.columns))
-    written = written.select(*keys, F.explode(sequence_keys(F.col("_size"))).alias("_key")).groupBy("_thread", "_key").agg(F.min("_turn").alias("_origin"))
-    quotes = quoted.select(*keys, "_level", F.explode(sequence_keys(F.col("_size"))).alias("_key"))
-    quotes = quotes.join(written, ["_thread", "_key"]).where("_origin < _turn")
+    hashed = read.select(*keys, "_level", "_key").checkpoint()
+    quotes = hashed.where("_level > 0").join(first_writers(hashed.where("_level = 0")), ["_thread", "_key"], "left")
+    quotes = quotes.withColumn("_origin", F.when(F.col("_origin") < F.col("_turn"), F.col("_origin")))
+    # A deeper quote decides nothing where a message has a linked one.
+    linked = F.min(F.when(F.col("_origin").isNotNull(), F.col("_level"))).over(Window.partitionBy(*keys))
+    quotes = quotes.withColumn("_linked", linked).where("_level <= coalesce(_linked, _level)").checkpoint()
+    unmatched = quotes.where("_origin is null").select(*keys, "_level", "_key")
+    quotes = quotes.where("_origin is not null").select(*keys, "_level", "_origin")
+    if not unmatched.isEmpty():
+        quotes = quotes.union(partial_quotes(read, unmatched))
     parents = quotes.groupBy(*keys, "_level").agg(F.max("_origin").alias("_origin"))
     parents = parents.groupBy(*keys).agg(F.min_by("_origin", "_level").alias("reply_to")).checkpoint()
 

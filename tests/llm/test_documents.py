@@ -173,6 +173,50 @@ def test_quotes_link_however_their_lines_break(spark):
     assert got == {0: None, 1: None, 2: 1, 3: 1, 4: 1, 5: 2, 6: None}
 
 
+def quoted_turn(turn, own, messages):
+    """The turn that message ``turn`` answers, by looking at every earlier one."""
+    earlier = sorted(t for t in own if t < turn)
+    for level in sorted({level for level, _ in messages[turn] if level}):
+        found = []
+        for words in (w.split() for at, w in messages[turn] if at == level):
+            whole = [t for t in earlier if words in [w.split() for w in own[t]]]
+            size = min(8, len(words))
+            pieces = [words[i : i + size] for i in range(len(words) - size + 1)]
+            holds = lambda t, piece: any(w.split()[i : i + size] == piece for w in own[t] for i in range(len(w.split())))
+            found += whole[:1] or [first for piece in pieces for first in [t for t in earlier if holds(t, piece)][:1]]
+        if found:
+            return max(found)
+    return None
+
+
+def test_replies_equal_a_search_through_all_earlier_messages(spark):
+    # Messages made up for the test: whole, shortened and invented quotes at up to three levels.
+    rng = random.Random(5)
+    rows, want = [], {}
+    for conv in range(12):
+        messages, own = {}, {}
+        for turn in range(12):
+            passages = []
+            for level in rng.sample([3, 2, 1], rng.randint(0, 3)) if turn else []:
+                words = rng.choice(rng.choice(list(own.values()))).split()
+                cut = rng.choice([0, 0, rng.randrange(len(words))])
+                passages.append((level, " ".join(words[cut:]) if rng.random() < 0.9 else "nobody wrote this"))
+            passages.append((0, " ".join(rng.choice("abcd") for _ in range(rng.choice([1, 3, 9, 20])))))
+            messages[turn], own[turn] = passages, [passages[-1][1]]
+            rows.append((conv, turn, "\n".join("> " * level + words for level, words in passages)))
+            want[conv, turn] = quoted_turn(turn, own, messages)
+    messages = spark.createDataFrame(rows, "conv long, turn long, text string")
+    assert {(r.conv, r.turn): r.reply_to for r in reply_conversations(messages, "conv", "turn").collect()} == want
+    assert len({v for v in want.values()}) > 5
+
+
+def test_conversations_without_rows_or_with_clashing_names(spark):
+    messages = spark.createDataFrame([(1, 0, "word " * 300_000, 9, "x"), (1, 1, "> " + "word " * 300_000, 9, "y")], "conv long, turn long, text string, depth int, _key string")
+    got = reply_conversations(messages, "conv", "turn").collect()
+    assert [(r.reply_to, r.depth, r._key) for r in got] == [(None, 0, "x"), (0, 1, "y")]
+    assert reply_conversations(messages.limit(0), "conv", "turn").count() == 0
+
+
 def test_text_scores(spark):
     rows = [(0, "The the cat", True), (1, "a cat", False), (2, None, True), (3, "", False), (4, "the the the new", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
