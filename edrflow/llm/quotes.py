@@ -22,18 +22,21 @@ SEQUENCE = 8
 def quoted_lines(text: Column) -> Column:
     """Each line as (``level``, ``content``): how deeply it is quoted, and the line without markers."""
 
-    def parse(line: Column) -> Column:
-        content = F.regexp_replace(line, MARKERS, "")
-        markers = F.substring(line, F.lit(1), F.length(line) - F.length(content))
-        return F.struct((F.length(markers) - F.length(F.replace(markers, F.lit(">"), F.lit("")))).alias("level"), content.alias("content"))
+    lines = F.split(F.coalesce(text, F.lit("")), "\r?\n")
+    marked = F.transform(lines, lambda line: F.struct(line.alias("line"), F.regexp_extract(line, MARKERS, 0).alias("markers")))
 
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parse)
+    def parse(found: Column) -> Column:
+        level = F.length(found.markers) - F.length(F.replace(found.markers, F.lit(">"), F.lit("")))
+        return F.struct(level.alias("level"), F.substring(found.line, F.length(found.markers) + 1, F.length(found.line)).alias("content"))
+
+    return F.transform(marked, parse)
 
 
 def passages(messages: DataFrame, keys: list[str], text: Column) -> DataFrame:
     """``keys``, ``_level``, ``_passage`` (lower case, single spaces) and its hash ``_key`` of each run of lines of one level; blank lines end none."""
     start, after = "\x01", "\x02"
-    lines = messages.select(*keys, F.filter(quoted_lines(F.translate(text, start + after, "  ")), lambda line: line.content.rlike("\\S")).alias("_lines"))
+    free = F.replace(F.replace(text, F.lit(start), F.lit(" ")), F.lit(after), F.lit(" "))
+    lines = messages.select(*keys, F.filter(quoted_lines(free), lambda line: line.content.rlike("\\S")).alias("_lines"))
     lines = lines.select(*keys, "_lines", F.concat(F.array(F.lit(-1)), F.col("_lines.level")).alias("_before"))
 
     def opened(line: Column, nth: Column) -> Column:
@@ -41,7 +44,8 @@ def passages(messages: DataFrame, keys: list[str], text: Column) -> DataFrame:
         return F.concat(F.when(opens, F.concat(F.lit(start), line.level.cast("string"), F.lit(after))).otherwise(" "), line.content)
 
     runs = lines.select(*keys, F.explode(F.split(F.array_join(F.transform("_lines", opened), ""), start)).alias("_run")).where("_run <> ''")
-    passage = F.trim(F.regexp_replace(F.lower(F.substring_index("_run", after, -1)), "\\s+", " "))
+    # Single spaces, by far the most, are left alone.
+    passage = F.trim(F.regexp_replace(F.lower(F.substring_index("_run", after, -1)), " \\s+|[^\\S ]\\s*", " "))
     runs = runs.select(*keys, F.substring_index("_run", after, 1).cast("int").alias("_level"), passage.alias("_passage"))
     return runs.withColumn("_key", F.xxhash64("_passage"))
 
