@@ -8,6 +8,8 @@ as shortened ones, are looked up by their overlapping word sequences.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,20 +104,23 @@ def reply_conversations(messages: DataFrame, thread_col: str, turn_col: str, tex
     parents = quotes.groupBy(*keys, "_level").agg(F.max("_origin").alias("_origin"))
     parents = parents.groupBy(*keys).agg(F.min_by("_origin", "_level").alias("reply_to")).checkpoint()
 
-    # Every step doubles how far a message sees up its chain of replies.
-    sees = parents.select(*keys, F.col("reply_to").alias("root"), F.lit(1).cast("long").alias("depth"))
+    # Every step doubles how far a message sees up its chain of replies, until it sees the start.
+    ahead = parents.select(*keys, F.col("reply_to").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("_done"))
+    settled: list[DataFrame] = []
     while True:
-        above = sees.select("_thread", F.col("_turn").alias("root"), F.col("root").alias("_root"), F.col("depth").alias("_depth"))
-        further = sees.join(above, ["_thread", "root"], "left").select(
+        above = reduce(DataFrame.union, settled, ahead).toDF("_thread", "root", "_root", "_depth", "_ended")
+        further = ahead.join(above, ["_thread", "root"], "left").select(
             *keys,
             F.coalesce("_root", "root").alias("root"),
             (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            F.col("_root").isNotNull().alias("_moved"),
+            F.coalesce("_ended", F.lit(True)).alias("_done"),
         )
         further = further.checkpoint()
-        sees = further.drop("_moved")
-        if further.where("_moved").isEmpty():
+        settled.append(further.where("_done"))
+        ahead = further.where("not _done")
+        if ahead.isEmpty():
             break
+    sees = reduce(DataFrame.union, settled).drop("_done")
     links = parents.join(sees, keys)
     own = F.filter(quoted_lines(F.col(text_col)), lambda line: line.level == 0)
     text = F.when(F.col(text_col).isNotNull(), F.array_join(F.transform(own, lambda line: line.content), "\n"))

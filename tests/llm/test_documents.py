@@ -210,6 +210,13 @@ def test_replies_equal_a_search_through_all_earlier_messages(spark):
     assert len({v for v in want.values()}) > 5
 
 
+def test_long_chains_of_replies_lead_to_their_start(spark):
+    # Each message quotes the one before it; every fifth conversation is longer.
+    rows = [(c, t, f"> say {t - 1}\nsay {t}" if t else "say 0") for c in range(10) for t in range(40 if c % 5 == 0 else 1 + c)]
+    got = reply_conversations(spark.createDataFrame(rows, "conv long, turn long, text string"), "conv", "turn").collect()
+    assert len(got) == len(rows) and all((r.root, r.depth) == (0, r.turn) for r in got)
+
+
 def test_conversations_without_rows_or_with_clashing_names(spark):
     messages = spark.createDataFrame([(1, 0, "word " * 300_000, 9, "x"), (1, 1, "> " + "word " * 300_000, 9, "y")], "conv long, turn long, text string, depth int, _key string")
     got = reply_conversations(messages, "conv", "turn").collect()
