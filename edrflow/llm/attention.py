@@ -282,7 +282,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_dir: str | None = N
     def total(key: tuple, table: pa.Table) -> pa.Table:
         keys, counts, _, cuts = open_bucket(table)
         distinct, which = np.unique(keys, return_inverse=True)
-        sums = np.bincount(which, counts, minlength=len(distinct)).astype(np.uint32)
+        sums = np.bincount(which, counts, minlength=len(distinct)).astype(np.int64)
         rows = table.num_rows
         return pa.table(
             {
@@ -304,7 +304,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_dir: str | None = N
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         keys, _ = keys_and_counts(table)
-        known = np.concatenate([np.zeros(0, np.uint32), *(unpack(t, "<u4") for t in answers.sort_by("bucket")["totals"].to_pylist())])
+        known = np.concatenate([np.zeros(0, np.int64), *(unpack(t, "<i8") for t in answers.sort_by("bucket")["totals"].to_pylist())])
         coder = _subwords(SparkFiles.get(name))
         end = np.array(coder.encode_ordinary(END_WORD), dtype=np.int32)
         out = []
