@@ -325,6 +325,10 @@ def gateway_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.gateway_handovers(usage_records(spark, data_dir), _lookup(spark, data_dir))
 
 
+def cloned_sim_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.cloned_sim_alerts(usage_records(spark, data_dir), _lookup(spark, data_dir))
+
+
 def gateway_ip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gateways.gateway_ip_conflicts(gateway_listings(gateway_config(spark, data_dir)))
 

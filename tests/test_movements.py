@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -99,6 +100,46 @@ def test_handovers_equal_walking_through_the_records(recs, lookup):
     assert_same_rows(movements.gateway_handovers(recs, lookup), [(*k, n, len(movers[k])) for k, n in moves.items()])
 
 
+def clashes_by_pairs(rows, names):
+    """The alerts by comparing every two records of a subscriber."""
+    seen = defaultdict(set)
+    for r in rows:
+        start, end = time_of(r.sn_start_time), time_of(r.sn_end_time)
+        if r.radius_user_name and r.ggsn_ip in names and start and end and start <= end:
+            seen[r.radius_user_name].add((start, end, r.ggsn_ip))
+    found = defaultdict(list)
+    for subscriber, spans in seen.items():
+        running = []
+        for start, end, ip in sorted(spans):
+            running = [r for r in running if r[1] > start or r[0] == start]
+            for other in running:
+                if other[0] < end and start < other[1] and not {n for n in names[ip] & names[other[2]] if n is not None}:
+                    found[subscriber, start.date()].append(start)
+            running.append((start, end, ip))
+    return [(*key, len(starts), min(starts)) for key, starts in found.items()]
+
+
+def test_clashes_equal_comparing_every_pair(recs, lookup):
+    names = {ip: set(found) for ip, found in names_by_address(lookup).items() if ip is not None}
+    want = clashes_by_pairs(recs.collect(), names)
+    assert_same_rows(movements.cloned_sim_alerts(recs, lookup), want)
+
+
+def test_clashes_of_made_up_records(spark):
+    """Made-up records of few seconds and addresses: many ties, no duration, over midnight, repeated."""
+    draw = random.Random(3)
+    at = lambda second: str(dt.datetime(2026, 1, 1, 23, 59, 40) + dt.timedelta(seconds=second))
+    rows = [(draw.choice(["x", "y", "", None]), draw.choice("abcd"), at(s := draw.randrange(90)), at(s + draw.choice([-1, 0, 0, 1, 5, 70]))) for _ in range(400)]
+    rows += rows[:50] + [("x", "a", None, at(1)), ("x", None, at(0), at(9)), ("z", "a", at(0), at(5)), ("z", "c", at(5), at(9))]
+    records = spark.createDataFrame(rows, "radius_user_name string, ggsn_ip string, sn_start_time string, sn_end_time string")
+    gateways = spark.createDataFrame([("A", "a"), ("A", "b"), ("B", "b"), ("B", "b"), ("C", "c"), (None, "c"), ("C", None)], "ggsn_name string, ggsn_ip string")
+    names = {"a": {"A"}, "b": {"A", "B"}, "c": {"C"}}
+    want = clashes_by_pairs(records.collect(), names)
+    assert {w[0] for w in want} == {"x", "y"}
+    assert_same_rows(movements.cloned_sim_alerts(records, gateways), want)
+    assert movements.cloned_sim_alerts(records.limit(0), gateways).count() == 0
+
+
 def test_reports_equal_their_sql(recs, data_dir):
     assert_matches_sql(movements.allowance_reached(recs), movements.ALLOWANCE_REACHED_SQL, data_dir)
     assert_matches_sql(traffic.attribute_traffic_by_server(recs), traffic.ATTRIBUTED_TRAFFIC_SQL, data_dir)
