@@ -117,8 +117,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
         return LanguageModel([UNDETERMINED], np.zeros((1, TRIGRAM_SLOTS)), np.ones((1, len(SCRIPT_STARTS)), dtype=bool))
     pick = F.lit(False)
     for name, size in sizes.items():
-        share = int(min(1.0, max_documents / size) * 1_000_000)
-        pick = pick | ((F.col("lang") == name) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share))
+        pick = pick | ((F.col("lang") == name) & in_share("text", max_documents, size))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -188,6 +187,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     )
 
 
+def in_share(text_col: str, wanted: int, size: int) -> Column:
+    """True for about ``wanted`` of ``size`` texts, chosen by all bits of their hash, so that
+    some are left however small the share; equal texts go together."""
+    last = min(wanted, size) * 2**64 // max(size, 1) - 2**63 - 1
+    return F.xxhash64(text_col) <= F.lit(max(last, -(2**63)))
+
+
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Does the CRC-32 of the id as text leave the remainder ``fold``?"""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))

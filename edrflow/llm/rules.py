@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edrflow.llm.language import in_share
+
 # Labelled documents learned from at most (about; chosen by hash of the text).
 TRAINING_DOCUMENTS = 20_000
 TREES = 12
@@ -77,9 +79,7 @@ class RuleEnsemble:
 def fit_rules(labelled: DataFrame, text_col: str = "text", label_col: str = "label", max_documents: int = TRAINING_DOCUMENTS) -> RuleEnsemble:
     """Learn from rows whose label is 0 or 1. With one label only, every score is its share."""
     rows = labelled.where(F.col(label_col).isin(0, 1))
-    size = rows.count()
-    share = int(min(1.0, max_documents / max(size, 1)) * 1_000_000)
-    rows = rows.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share)
+    rows = rows.where(in_share(text_col, max_documents, rows.count()))
     statistics = text_statistics(F.col(text_col))
     names = list(statistics)
     table = rows.select(F.col(label_col).cast("double").alias("label"), *[c.alias(n) for n, c in statistics.items()]).checkpoint()

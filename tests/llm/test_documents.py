@@ -9,7 +9,7 @@ import pytest
 
 from edrflow.llm.attention import _subwords, score_texts, train_model
 from edrflow.llm.byte_pairs import share_rank_file
-from edrflow.llm.language import fit_language_model, identify_languages
+from edrflow.llm.language import fit_language_model, identify_languages, in_share
 from edrflow.llm.mixing import mix_sources
 from edrflow.llm.near_copies import SHINGLE, are_near, banded_distance, near_copy_classes, order_sketches
 from edrflow.llm.quotes import reply_conversations
@@ -106,6 +106,16 @@ def test_language_spans(spark):
     assert got[7].lang_pred in ("de", "el", "en") and identify_languages(docs.limit(0), model).count() == 0
 
 
+def test_shares_of_training_texts(spark):
+    texts = spark.range(20_000_000).select(F.col("id").cast("string").alias("text"))
+    # Two thousand of five billion: eight texts are expected here.
+    assert 1 <= texts.where(in_share("text", 2000, 5_000_000_000)).count() <= 25
+    few = texts.limit(10_000)
+    assert few.where(in_share("text", 50, 20)).count() == 10_000
+    assert 4700 < few.where(in_share("text", 10, 20)).count() < 5300
+    assert few.where(in_share("text", 10, 0)).count() == 0
+
+
 def test_quality_rules(spark):
     rng = random.Random(3)
     good = [" ".join(rng.choice(["plain", "words", "in", "order", "here"]) for _ in range(rng.randint(5, 40))) + "." for _ in range(60)]
