@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 from edrflow.functions.columns import (
+    BUCKETS,
     SHARED_FIELDS,
     USAGE_FIELDS,
     non_blank_subscriber,
@@ -32,6 +33,7 @@ from edrflow.operators.ranking import top_k_per_group
 from edrflow.plans.ingest import staged_view
 from edrflow.plans.records import null_safe_key
 from edrflow.plans.subscribers import sessions_from_buckets
+from edrflow.sources.catalog import laid_out
 from edrflow.sources.usage import enrich
 from edrflow.streaming.files import file_stream
 from edrflow.streaming.ledger import DELIVERY_STAMP, BatchLedger, with_file_watermark
@@ -71,10 +73,12 @@ def stage_files(
 
     The file source's log is the durable record of files already read; the
     file sink commits each micro-batch atomically in its own log, so a file is
-    staged fully or not at all, and a restart resumes with the next file."""
+    staged fully or not at all, and a restart resumes with the next file. The rows
+    of a micro-batch are gathered by minute first: a partition gets one file from
+    it, or a few when large, not one from every task that reads."""
     staged = with_time_buckets(file_stream(spark, folder, files_per_batch=files_per_batch))
     query = (
-        staged.select(*STAGED_COLUMNS)
+        laid_out(staged.select(*STAGED_COLUMNS), BUCKETS)
         .writeStream.format("orc")
         .partitionBy("hour", "minute")
         .option("path", output)
