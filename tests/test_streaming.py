@@ -30,3 +30,12 @@ def test_staging_stores_one_file_per_minute_and_batch(spark, delivery, tmp_path)
     staged = stage_files(spark, str(delivery), f"{tmp_path}/staged", f"{tmp_path}/checkpoint")
     assert staged.count() == 36 and staged.select("hour", "minute").distinct().count() == 3
     assert stored_files(tmp_path / "staged") == 3
+
+
+def test_later_runs_stage_only_new_files_and_few_of_their_own(spark, delivery, tmp_path):
+    late = [p.rename(tmp_path / p.name) for p in sorted(delivery.iterdir())[6:]]
+    folders = str(delivery), f"{tmp_path}/staged", f"{tmp_path}/checkpoint"
+    assert stage_files(spark, *folders).count() == 18
+    for path in late:
+        path.rename(delivery / path.name)
+    assert stage_files(spark, *folders).count() == 36 and stored_files(tmp_path / "staged") == 6
