@@ -45,9 +45,11 @@ class BatchLedger:
             df = df.where(F.col("batch_id") < before)
         return df
 
-    def record_progress(self, event_times: DataFrame, batch_id: int) -> None:
-        """Keep the greatest event time of this batch (a ``start`` column)."""
-        self.write(event_times.agg(F.max("start").alias("max_start")), "_progress", batch_id)
+    def record_progress(self, event_times: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the greatest event time (``start``) of every file of this batch and return
+        ``source_file`` and ``max_start``, read back from the few rows kept."""
+        self.write(event_times.groupBy("source_file").agg(F.max("start").alias("max_start")), "_progress", batch_id)
+        return self.spark.read.parquet(f"{self.path('_progress')}/batch_id={batch_id}")
 
     def latest_event_time(self, batch_id: int) -> Column:
         """Greatest event time of the batches before ``batch_id`` as a literal column
@@ -66,21 +68,30 @@ class BatchLedger:
 DELIVERY_STAMP = r"_([0-9]{8})_([0-9]{4})\.csv$"
 
 
-def with_file_watermark(rows: DataFrame, ledger: BatchLedger, batch_id: int, delay_minutes: int) -> DataFrame:
-    """Add ``_wm``, the watermark each row's file was delivered under.
+def file_watermarks(rows: DataFrame, ledger: BatchLedger, batch_id: int, delay_minutes: int) -> DataFrame:
+    """The files of a micro-batch (``source_file``), numbered in order of arrival (``_nth``),
+    with the watermark each was delivered under (``_wm``).
 
     Files arrive in order of the delivery stamp in their name, then name. A
     file's watermark is the greatest start time of all files before it, in
     earlier micro-batches or earlier in this one, minus the delay; NULL for
     the very first file. A micro-batch may therefore hold many files and still
     treat every file as its own step. ``rows`` needs ``source_file`` and
-    ``start``; the per-file table has one row per file of the micro-batch."""
-    per_file = rows.groupBy("source_file").agg(F.max("start").alias("_file_max"))
+    ``start``, and is read once, also to record the batch's progress."""
+    per_file = ledger.record_progress(rows, batch_id)
     arrival = Window.orderBy(
         F.regexp_extract("source_file", DELIVERY_STAMP, 1),
         F.regexp_extract("source_file", DELIVERY_STAMP, 2),
         "source_file",
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.greatest(F.max("_file_max").over(arrival), ledger.latest_event_time(batch_id))
-    files = per_file.select("source_file", (before - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("_wm"))
+    )
+    earlier = F.max("max_start").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.greatest(earlier, ledger.latest_event_time(batch_id))
+    return per_file.select(
+        "source_file", F.row_number().over(arrival).alias("_nth"), (before - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("_wm")
+    )
+
+
+def with_file_watermark(rows: DataFrame, ledger: BatchLedger, batch_id: int, delay_minutes: int) -> DataFrame:
+    """Add ``_wm``, the watermark each row's file was delivered under; see ``file_watermarks``."""
+    files = file_watermarks(rows, ledger, batch_id, delay_minutes).drop("_nth")
     return rows.join(F.broadcast(files), "source_file")

@@ -36,7 +36,7 @@ from edrflow.plans.subscribers import sessions_from_buckets
 from edrflow.sources.catalog import laid_out
 from edrflow.sources.usage import enrich
 from edrflow.streaming.files import file_stream
-from edrflow.streaming.ledger import DELIVERY_STAMP, BatchLedger, with_file_watermark
+from edrflow.streaming.ledger import BatchLedger, file_watermarks, with_file_watermark
 
 STAGED_COLUMNS = [*USAGE_FIELDS, "source_file", "hour", "minute"]
 
@@ -57,9 +57,11 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
     query.awaitTermination()
 
 
-def timed(batch: DataFrame) -> DataFrame:
-    """Enriched rows of a batch whose start time is a real calendar time."""
-    return enrich(batch).where(F.col("start").isNotNull())
+def timed(stream: DataFrame, *columns: str) -> DataFrame:
+    """Enriched rows whose start time is a real calendar time: their file, start and ``columns``.
+
+    Chosen before the micro-batches are cut, so that only these columns are read and kept."""
+    return enrich(stream).where(F.col("start").isNotNull()).select("source_file", "start", *columns)
 
 
 # Row-wise streams with a file sink ---------------------------------------------
@@ -129,8 +131,8 @@ def domain_minute_counts(spark: SparkSession, folder: str, work: str, files_per_
     ledger = BatchLedger(spark, f"{work}/ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = timed(batch).withColumn("window_start", truncate_ntz("start", "minute"))
-        rows = with_file_watermark(rows, ledger, batch_id, 30).persist()
+        rows = with_file_watermark(batch.persist(), ledger, batch_id, 30)
+        rows = rows.withColumn("window_start", truncate_ntz("start", "minute"))
         late = F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= F.col("_wm"), F.lit(False))
         ledger.write(
             rows.where(late).groupBy("source_file").agg(F.count(F.lit(1)).alias("late_rows")), "late_rows", batch_id
@@ -142,10 +144,10 @@ def domain_minute_counts(spark: SparkSession, folder: str, work: str, files_per_
             "counts",
             batch_id,
         )
-        ledger.record_progress(rows, batch_id)
-        rows.unpersist()
+        batch.unpersist()
 
-    run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
+    stream = timed(file_stream(spark, folder, files_per_batch=files_per_batch), "domain_url", "uplink", "downlink")
+    run_available(stream, f"{work}/checkpoint", handle)
     counts = ledger.read("counts")
     final = counts.groupBy("domain_url", "window_start").agg(
         F.sum("hits").alias("hits"), (F.sum("up") + F.sum("down")).alias("tonnage")
@@ -167,7 +169,7 @@ def sliding_gateway_tonnage(
     dim = F.broadcast(lookup.select("ggsn_name", "ggsn_ip").where(F.col("ggsn_ip").isNotNull()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = with_file_watermark(timed(batch), ledger, batch_id, 30).persist()
+        rows = with_file_watermark(batch.persist(), ledger, batch_id, 30)
         per_minute = (
             rows.where(F.col("ggsn_ip").isNotNull())
             .groupBy("ggsn_ip", truncate_ntz("start", "minute").alias("_minute"), "_wm")
@@ -185,10 +187,10 @@ def sliding_gateway_tonnage(
             "windows",
             batch_id,
         )
-        ledger.record_progress(rows, batch_id)
-        rows.unpersist()
+        batch.unpersist()
 
-    run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
+    stream = timed(file_stream(spark, folder, files_per_batch=files_per_batch), "ggsn_ip", "uplink", "downlink")
+    run_available(stream, f"{work}/checkpoint", handle)
     return (
         ledger.read("windows")
         .groupBy("ggsn_name", "window_start")
@@ -207,7 +209,7 @@ def subscriber_sessions_stream(spark: SparkSession, folder: str, work: str, gap_
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = with_file_watermark(timed(batch).where(non_blank_subscriber()), ledger, batch_id, 60).persist()
+        rows = with_file_watermark(batch.persist(), ledger, batch_id, 60)
         kept = rows.where(F.col("_wm").isNull() | (F.col("start") + gap > F.col("_wm")))
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         ledger.write(
@@ -217,10 +219,10 @@ def subscriber_sessions_stream(spark: SparkSession, folder: str, work: str, gap_
             "buckets",
             batch_id,
         )
-        ledger.record_progress(rows, batch_id)
-        rows.unpersist()
+        batch.unpersist()
 
-    run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
+    stream = timed(file_stream(spark, folder, files_per_batch=files_per_batch).where(non_blank_subscriber()), "radius_user_name")
+    run_available(stream, f"{work}/checkpoint", handle)
     buckets = (
         ledger.read("buckets")
         .groupBy("radius_user_name", "bucket")
@@ -250,20 +252,15 @@ def dedup_stream(spark: SparkSession, folder: str, work: str, files_per_batch: i
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("start", parse_event_time("sn_start_time")).where(F.col("start").isNotNull())
-        rows = with_file_watermark(rows, ledger, batch_id, 60).persist()
+        files = file_watermarks(rows, ledger, batch_id, 60)
+        rows = rows.join(F.broadcast(files), "source_file")
         kept = rows.where(F.col("_wm").isNull() | (F.col("start") >= F.col("_wm")))
-        # The first non-late copy in arrival order: the least (stamp, name) file.
-        order = F.struct(
-            F.regexp_extract("source_file", DELIVERY_STAMP, 1),
-            F.regexp_extract("source_file", DELIVERY_STAMP, 2),
-            F.col("source_file"),
-        )
-        fresh = kept.groupBy(*USAGE_FIELDS).agg(
-            F.min_by("source_file", order).alias("source_file"), F.min("start").alias("_start")
-        )
+        # The first non-late copy in arrival order. Numbers instead of names spare the aggregate a sort.
+        fresh = kept.groupBy(*USAGE_FIELDS).agg(F.min("_nth").alias("_nth"), F.min("start").alias("_start"))
+        fresh = fresh.join(F.broadcast(files.select("_nth", "source_file")), "_nth")
         earlier = ledger.read("records", before=batch_id)
         if earlier is not None:
-            oldest = rows.agg(F.date_format(F.min("_wm"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+            oldest = files.agg(F.date_format(F.min("_wm"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
             if oldest is not None:
                 since = F.lit(oldest).cast("timestamp_ntz")
                 earlier = earlier.where(
@@ -277,8 +274,6 @@ def dedup_stream(spark: SparkSession, folder: str, work: str, files_per_batch: i
             batch_id,
             ("start_day",),
         )
-        ledger.record_progress(rows, batch_id)
-        rows.unpersist()
 
     run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
     return ledger.read("records").drop("batch_id", "start_day")
@@ -290,8 +285,8 @@ def hourly_top_subscribers_stream(spark: SparkSession, folder: str, work: str, k
     ledger = BatchLedger(spark, f"{work}/ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = timed(batch).withColumn("hour_start", truncate_ntz("start", "hour"))
-        rows = with_file_watermark(rows, ledger, batch_id, 60).persist()
+        rows = with_file_watermark(batch.persist(), ledger, batch_id, 60)
+        rows = rows.withColumn("hour_start", truncate_ntz("start", "hour"))
         kept = rows.where(F.col("_wm").isNull() | (F.col("hour_start") + F.expr("INTERVAL 1 HOUR") > F.col("_wm")))
         ledger.write(
             kept.groupBy("hour_start", "radius_user_name").agg(
@@ -300,10 +295,10 @@ def hourly_top_subscribers_stream(spark: SparkSession, folder: str, work: str, k
             "hours",
             batch_id,
         )
-        ledger.record_progress(rows, batch_id)
-        rows.unpersist()
+        batch.unpersist()
 
-    run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
+    stream = timed(file_stream(spark, folder, files_per_batch=files_per_batch), "radius_user_name", "uplink", "downlink")
+    run_available(stream, f"{work}/checkpoint", handle)
     totals = (
         ledger.read("hours")
         .groupBy("hour_start", "radius_user_name")
@@ -372,21 +367,15 @@ def domain_traffic_merge(spark: SparkSession, folder: str, work: str, files_per_
         return None if newest is None else versions.where(F.col("batch_id") == newest).drop("batch_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals = (
-            enrich(batch)
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("no_of_hits"), F.sum("uplink").alias("uplink"), F.sum("downlink").alias("downlink"))
-        )
         previous = latest(batch_id)
-        merged = totals if previous is None else previous.unionByName(totals)
+        # Old totals and new records meet in one aggregate, which shuffles each of them once.
+        merged = batch if previous is None else batch.unionByName(previous)
         ledger.write(
-            merged.groupBy(*keys).agg(
-                F.sum("no_of_hits").alias("no_of_hits"), F.sum("uplink").alias("uplink"), F.sum("downlink").alias("downlink")
-            ),
-            "report",
-            batch_id,
+            merged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("no_of_hits", "uplink", "downlink")]), "report", batch_id
         )
 
-    run_available(file_stream(spark, folder, files_per_batch=files_per_batch), f"{work}/checkpoint", handle)
+    records = enrich(file_stream(spark, folder, files_per_batch=files_per_batch))
+    records = records.select(*keys, F.lit(1).cast("long").alias("no_of_hits"), "uplink", "downlink")
+    run_available(records, f"{work}/checkpoint", handle)
     report = latest()
     return report.withColumn("tonnage", F.col("uplink") + F.col("downlink"))

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from edrflow.functions.columns import USAGE_FIELDS
+from edrflow.streaming import reports
 from edrflow.streaming.reports import stage_files
 
 
@@ -39,3 +40,21 @@ def test_later_runs_stage_only_new_files_and_few_of_their_own(spark, delivery, t
     for path in late:
         path.rename(delivery / path.name)
     assert stage_files(spark, *folders).count() == 36 and stored_files(tmp_path / "staged") == 6
+
+
+def sliding_tonnage(spark, folder, work):
+    lookup = spark.createDataFrame([("gateway", "1")], "ggsn_name string, ggsn_ip string")
+    return reports.sliding_gateway_tonnage(spark, folder, lookup, work)
+
+
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (sliding_tonnage, {"source_file", "start", "ggsn_ip", "uplink", "downlink"}),
+    ],
+)
+def test_streams_carry_only_the_columns_they_need(spark, delivery, tmp_path, monkeypatch, job, columns):
+    seen, run = [], reports.run_available
+    monkeypatch.setattr(reports, "run_available", lambda stream, *others: (seen.append(set(stream.columns)), run(stream, *others)))
+    job(spark, str(delivery), str(tmp_path))
+    assert seen == [columns]
