@@ -58,3 +58,11 @@ def test_streams_carry_only_the_columns_they_need(spark, delivery, tmp_path, mon
     monkeypatch.setattr(reports, "run_available", lambda stream, *others: (seen.append(set(stream.columns)), run(stream, *others)))
     job(spark, str(delivery), str(tmp_path))
     assert seen == [columns]
+
+
+def test_deduplication_keeps_no_batch_in_memory(spark, delivery, tmp_path, monkeypatch):
+    (delivery / "edr_c0_20260202_1100.csv").write_bytes((delivery / "edr_c0_20260202_1020.csv").read_bytes())
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows, *level: (kept.append(rows.columns), rows)[1])
+    found = reports.dedup_stream(spark, str(delivery), str(tmp_path))
+    assert not kept and found.count() == 36 and found.where("source_file like '%1100.csv'").isEmpty()
