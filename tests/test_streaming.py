@@ -51,6 +51,7 @@ def sliding_tonnage(spark, folder, work):
     "job, columns",
     [
         (sliding_tonnage, {"source_file", "start", "ggsn_ip", "uplink", "downlink"}),
+        (reports.domain_minute_counts, {"source_file", "start", "domain_url", "uplink", "downlink"}),
         (reports.domain_traffic_merge, {"domain_url", "hour", "minute", "no_of_hits", "uplink", "downlink"}),
     ],
 )
