@@ -53,6 +53,7 @@ def sliding_tonnage(spark, folder, work):
         (sliding_tonnage, {"source_file", "start", "ggsn_ip", "uplink", "downlink"}),
         (reports.domain_minute_counts, {"source_file", "start", "domain_url", "uplink", "downlink"}),
         (reports.hourly_top_subscribers_stream, {"source_file", "start", "radius_user_name", "uplink", "downlink"}),
+        (reports.subscriber_sessions_stream, {"source_file", "start", "radius_user_name"}),
         (reports.domain_traffic_merge, {"domain_url", "hour", "minute", "no_of_hits", "uplink", "downlink"}),
     ],
 )
