@@ -41,7 +41,9 @@ def gateway_handovers(records: DataFrame, lookup: DataFrame) -> DataFrame:
     names = lookup.where("ggsn_ip is not null and ggsn_name is not null").groupBy("ggsn_ip").agg(F.min("ggsn_name").alias("ggsn_name"))
     timed = records.select("radius_user_name", "ggsn_ip", parse_event_time("sn_start_time").alias("start"))
     timed = timed.where(non_blank_subscriber() & F.col("start").isNotNull())
-    seen = join_dimension(timed, names, "ggsn_ip", "inner").select("radius_user_name", "start", "ggsn_name").distinct()
+    seen = join_dimension(timed, names, "ggsn_ip", "inner").select("radius_user_name", "start", "ggsn_name")
+    # Few repeat, so they are dealt out first: a task compares one small part, not all it has read.
+    seen = seen.repartition(*seen.columns).distinct()
     seen = seen.withColumn("_minute", truncate_ntz("start", "minute"))
     order = F.struct("start", "ggsn_name")
     within = Window.partitionBy("radius_user_name", "_minute").orderBy("start", "ggsn_name")

@@ -54,3 +54,10 @@ def assert_matches_sql(spark_df, sql: str, data_dir: str) -> None:
     names, rows = duckdb_rows(sql, data_dir)
     assert sorted(names) == sorted(spark_df.columns), (names, spark_df.columns)
     assert_same_rows(spark_df, rows, names)
+
+
+def deals_rows_out_first(df) -> bool:
+    """True when the plan moves the input's rows by a key before any aggregate collapses them."""
+    lines = df._jdf.queryExecution().sparkPlan().toString().splitlines()
+    dealt = [n for n, line in enumerate(lines) if "REPARTITION_BY_COL" in line]
+    return bool(dealt) and "Aggregate" in lines[dealt[0] - 1]

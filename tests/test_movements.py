@@ -15,7 +15,7 @@ from edrflow.plans import capacity, leaderboards, models, movements, records, re
 from edrflow.sources.catalog import ReportStore
 from edrflow.sources.gateways import gateway_lookup, load_gateway_config, register_gateway_files
 from edrflow.sources.usage import load_usage_records
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, deals_rows_out_first
 from tests.test_records import NUMBER, real_time
 
 
@@ -203,3 +203,7 @@ def test_return_chances_beat_the_constant_guess_and_ignore_the_last_date(recs):
     again = {r.radius_user_name: r.return_probability for r in models.predict_returning_subscribers(fewer).collect()}
     assert all(math.isclose(again[n], p, rel_tol=1e-6) for n, (p, _) in found.items())
     assert models.predict_returning_subscribers(recs.where(F.col("sn_start_time").startswith(str(last)))).count() == 0
+
+
+def test_handovers_collapse_small_parts(recs, lookup):
+    assert deals_rows_out_first(movements.gateway_handovers(recs, lookup))
