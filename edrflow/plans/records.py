@@ -56,8 +56,10 @@ def quality_report_per_file(records: DataFrame) -> DataFrame:
 
     Rows are first collapsed to distinct (file, record) pairs with their
     multiplicity, so the checks run once per distinct row and the repeat
-    count falls out of the same aggregate."""
-    distinct_rows = records.groupBy("source_file", *USAGE_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    count falls out of the same aggregate. Rows rarely repeat, so they are dealt
+    out first: a task collapses one small part, not all it has read."""
+    keys = ["source_file", *USAGE_FIELDS]
+    distinct_rows = records.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     checks = field_checks()
     failed_any = reduce(lambda a, b: a | b, [failed for _, failed in checks])
     aggs: list[Column] = [

@@ -14,7 +14,7 @@ from edrflow.plans import records
 from edrflow.sources.catalog import ReportStore
 from edrflow.sources.usage import CSV_OPTIONS, load_usage_records
 from edrflow.streaming.reports import upsert_backfill_stream
-from tests.support import assert_matches_sql, duckdb_rows
+from tests.support import assert_matches_sql, deals_rows_out_first, duckdb_rows
 
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
 TIME = re.compile(r"(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?")
@@ -166,3 +166,7 @@ def test_backfill_stream_survives_a_stopped_first_copy(spark, scratch):
     staged.limit(1).withColumn("_day", F.lit("2024-01-01")).write.partitionBy("_day").parquet(f"{scratch}/stopped/work/base")
     for _ in range(2):
         assert upsert_backfill_stream(spark, staged, f"{scratch}/stopped/files", f"{scratch}/stopped/work").count() == 6
+
+
+def test_quality_report_collapses_small_parts(recs):
+    assert deals_rows_out_first(records.quality_report_per_file(recs))
