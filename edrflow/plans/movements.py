@@ -66,41 +66,47 @@ def cloned_sim_alerts(records: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Pairs are counted, never formed: at each start, all records then in progress less those in
     progress at addresses of the same gateways. The numbers in progress are running sums within
-    each minute on top of those at its beginning, so a probe's records are spread over many tasks."""
+    each minute on top of those at its beginning, so a probe's records are spread over many tasks.
+    Records are dealt out once, to the minutes of their start and end; after that only the numbers
+    per minute move."""
     start, end = parse_event_time("sn_start_time").alias("_start"), parse_event_time("sn_end_time").alias("_end")
-    once = records.select("radius_user_name", "ggsn_ip", start, end).where(non_blank_subscriber() & (F.col("_end") >= F.col("_start"))).distinct()
+    timed = records.select("radius_user_name", "ggsn_ip", start, end).where(non_blank_subscriber() & (F.col("_end") >= F.col("_start")))
+    minute_of = lambda time: truncate_ntz(time, "minute")
+    minutes_met = F.array_distinct(F.array(minute_of("_start"), minute_of("_end")))
+    here = ["radius_user_name", "_minute"]
+    once = timed.select("*", F.explode(minutes_met).alias("_minute")).repartition(*here).distinct()
     configured = lookup.where("ggsn_ip is not null").select("ggsn_name", "ggsn_ip").distinct()
     pairs = configured.join(configured.select("ggsn_name", F.col("ggsn_ip").alias("_near")), "ggsn_name", "left")
     sharing = pairs.groupBy("ggsn_ip").agg(F.collect_set("_near").alias("_near"))
 
+    # Every change counts for all addresses together (a NULL place) and for those that share a gateway with its own.
+    # What begins and ends within a minute only matters there to addresses at which something starts.
+    starting = F.collect_set(F.when(minute_of("_start") == F.col("_minute"), F.col("ggsn_ip"))).over(Window.partitionBy(*here))
+    known = join_dimension(once, sharing, "ggsn_ip", "inner").withColumn("_starting", starting)
+    near = F.when(minute_of("_start") == minute_of("_end"), F.array_intersect("_near", "_starting")).otherwise(F.col("_near"))
     lasting = (F.col("_end") > F.col("_start")).cast("long")
     change = lambda time, starts, begun, over: F.struct(time.alias("_time"), starts.alias("_starts"), begun.alias("_begun"), over.alias("_over"))
     none = F.lit(0).cast("long")
     changes = F.array(change(F.col("_start"), none + 1, lasting, none), change(F.col("_end"), none, none, lasting))
-    counts = ["_starts", "_begun", "_over"]
-    at_address = once.select("radius_user_name", "ggsn_ip", F.inline(changes)).groupBy("radius_user_name", "ggsn_ip", "_time").agg(*[F.sum(c).alias(c) for c in counts])
-
-    # Every change counts for all addresses together (a NULL place) and for each one that shares a gateway with its own.
-    placed = join_dimension(at_address, sharing, "ggsn_ip", "inner").select("*", F.explode(F.concat(F.array(F.lit(None).cast("string")), "_near")).alias("_place"))
+    placed = known.select(*here, "ggsn_ip", F.explode(F.concat(F.array(F.lit(None).cast("string")), near)).alias("_place"), changes.alias("_changes"))
+    placed = placed.select(*here, "ggsn_ip", "_place", F.inline("_changes")).where(minute_of("_time") == F.col("_minute"))
     own = F.col("_place").isNull() | (F.col("_place") == F.col("ggsn_ip"))
-    place = ["radius_user_name", "_place"]
-    moments = placed.groupBy(*place, "_time").agg(
-        *[F.sum(c).alias(c) for c in counts[1:]], *[F.sum(F.when(own, F.col(c)).otherwise(0)).alias(f"{c}_here") for c in counts[:2]]
+    moments = placed.groupBy(*here, "_place", "_time").agg(
+        *[F.sum(c).alias(c) for c in ("_begun", "_over")], *[F.sum(F.when(own, F.col(c)).otherwise(0)).alias(f"{c}_here") for c in ("_starts", "_begun")]
     )
-    moments = moments.withColumn("_minute", truncate_ntz("_time", "minute"))
     net = F.col("_begun") - F.col("_over")
-    earlier = Window.partitionBy(*place).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = moments.groupBy(*place, "_minute").agg(F.sum(net).alias("_net"))
-    minutes = minutes.select(*[F.col(c).alias(f"{c}_") for c in (*place, "_minute")], F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_before"))
-    same_minute = [moments[c].eqNullSafe(minutes[f"{c}_"]) for c in (*place, "_minute")]
-    within = Window.partitionBy(*place, "_minute").orderBy("_time").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_before") + F.sum(net).over(within) - F.col("_begun")
+    minutes = moments.groupBy(*here, "_place").agg(F.sum(net).alias("_net"), F.sum("_starts_here").alias("_asked")).where("_net <> 0 or _asked > 0")
+    earlier = Window.partitionBy("radius_user_name", "_place").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    begun = minutes.select(*here, "_asked", F.struct("_place", F.sum("_net").over(earlier).alias("_running")).alias("_begun_at"))
+    # One row a minute, so that the join finds the records where they were dealt to.
+    begun = begun.where("_asked > 0 and _begun_at._running > 0").groupBy(*here).agg(F.collect_list("_begun_at").alias("_begun_at"))
+    before = F.get(F.filter("_begun_at", lambda at: at["_place"].eqNullSafe(F.col("_place"))), F.lit(0))["_running"]
+    within = Window.partitionBy(*here, "_place").orderBy("_time").rowsBetween(Window.unboundedPreceding, 0)
+    running = F.coalesce(before, F.lit(0)) + F.sum(net).over(within) - F.col("_begun")
     # Twice the pairs: with records begun before, and among those that begin together.
     twice = 2 * F.col("_starts_here") * running + F.col("_begun_here") * (F.col("_begun") - 1)
-    counted = moments.join(minutes, same_minute[0] & same_minute[1] & same_minute[2]).select(
-        "radius_user_name", "_time", F.when(F.col("_place").isNull(), twice).otherwise(-twice).alias("_twice")
-    )
-    clashing = counted.groupBy("radius_user_name", "_time").agg((F.sum("_twice") / 2).cast("long").alias("_clashes")).where("_clashes > 0")
+    counted = moments.join(begun, here, "left").select(*here, "_time", F.when(F.col("_place").isNull(), twice).otherwise(-twice).alias("_twice"))
+    clashing = counted.groupBy(*here, "_time").agg((F.sum("_twice") / 2).cast("long").alias("_clashes")).where("_clashes > 0")
     return clashing.groupBy("radius_user_name", F.to_date("_time").alias("event_date")).agg(
         F.sum("_clashes").alias("clashes"), F.min("_time").alias("first_clash")
     )

@@ -140,6 +140,13 @@ def test_clashes_of_made_up_records(spark):
     assert movements.cloned_sim_alerts(records.limit(0), gateways).count() == 0
 
 
+def test_clashes_deal_records_out_once(spark, recs, lookup):
+    """Both uses of the records read the same shuffle by minute; the others carry numbers per minute or date."""
+    plan = movements.cloned_sim_alerts(recs, lookup)._jdf.queryExecution().executedPlan().toString()
+    by_subscriber = [line for line in plan.splitlines() if "Exchange hashpartitioning(radius_user_name" in line]
+    assert len(by_subscriber) == 5 and sum("REPARTITION_BY_COL" in line for line in by_subscriber) == 2
+
+
 def test_reports_equal_their_sql(recs, data_dir):
     assert_matches_sql(movements.allowance_reached(recs), movements.ALLOWANCE_REACHED_SQL, data_dir)
     assert_matches_sql(traffic.attribute_traffic_by_server(recs), traffic.ATTRIBUTED_TRAFFIC_SQL, data_dir)
