@@ -3,10 +3,13 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from edrflow.llm import blocks
-from edrflow.llm.repeats import repeated_passages
+from edrflow.llm.repeats import _window_keys, repeated_passages
 
 
 def by_definition(texts, window):
@@ -55,3 +58,13 @@ def test_factors_cover_what_is_removed(spark):
 
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_keys_of_a_full_block_take_little_memory():
+    rows = ["some made up words " * 200] * (blocks.BLOCK_BYTES // 3800)
+    table = pa.table({"text": rows})
+    tracemalloc.start()
+    found = sum(len(keys) for _, _, keys, _ in _window_keys(table, 35))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == len(rows) * (800 - 34) and peak < 100 << 20
