@@ -15,6 +15,9 @@ from edrflow.functions.columns import normalized_name
 from edrflow.plans.ingest import with_source_file
 from edrflow.sources.usage import CSV_OPTIONS, csv_scan, text_schema
 
+# Text that goes into one micro-batch when files are not counted.
+BATCH_BYTES = 8 << 30
+
 
 def delivered_schema(spark: SparkSession, folder: str) -> StructType:
     """The all-text schema of the files in ``folder``, named as delivered."""
@@ -25,15 +28,16 @@ def file_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Stream the CSV files of ``folder`` in arrival order, ``files_per_batch`` at a
-    time; columns are normalized and ``source_file`` names each row's file."""
+    time, or as many as hold ``BATCH_BYTES`` when that is None; columns are
+    normalized and ``source_file`` names each row's file."""
     schema = schema or delivered_schema(spark, folder)
     raw = (
         spark.readStream.options(**CSV_OPTIONS)
         .option("enforceSchema", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*(("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)))
         # A redelivered file keeps its old time; by default files a week older than the newest are skipped.
         .option("maxFileAge", "36500d")
         .schema(schema)

@@ -68,7 +68,7 @@ def timed(stream: DataFrame, *columns: str) -> DataFrame:
 
 
 def stage_files(
-    spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stage every delivered file not yet staged into ``output`` (ORC, partitioned by
     hour and minute) and return the staged records.
@@ -77,7 +77,8 @@ def stage_files(
     file sink commits each micro-batch atomically in its own log, so a file is
     staged fully or not at all, and a restart resumes with the next file. The rows
     of a micro-batch are gathered by minute first: a partition gets one file from
-    it, or a few when large, not one from every task that reads."""
+    it, or a few when large, not one from every task that reads. Every micro-batch
+    writes into nearly every minute, so by default it is cut by size, not by number of files."""
     staged = with_time_buckets(file_stream(spark, folder, files_per_batch=files_per_batch))
     query = (
         laid_out(staged.select(*STAGED_COLUMNS), BUCKETS)

@@ -42,6 +42,14 @@ def test_later_runs_stage_only_new_files_and_few_of_their_own(spark, delivery, t
     assert stage_files(spark, *folders).count() == 36 and stored_files(tmp_path / "staged") == 6
 
 
+def test_many_small_files_are_staged_together(spark, delivery, tmp_path):
+    text = sorted(delivery.iterdir())[0].read_text()
+    for n in range(500):
+        (delivery / f"edr_c1_20260203_{n:04}.csv").write_text(text)
+    assert stage_files(spark, str(delivery), f"{tmp_path}/staged", f"{tmp_path}/checkpoint").count() == 3 * 512
+    assert stored_files(tmp_path / "staged") == 3
+
+
 def sliding_tonnage(spark, folder, work):
     lookup = spark.createDataFrame([("gateway", "1")], "ggsn_name string, ggsn_ip string")
     return reports.sliding_gateway_tonnage(spark, folder, lookup, work)
