@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from edrflow.llm import near_copies
 from edrflow.llm.attention import _subwords, score_texts, train_model
 from edrflow.llm.byte_pairs import share_rank_file
 from edrflow.llm.language import fit_language_model, identify_languages, in_share
@@ -94,6 +95,25 @@ def test_near_copies_link_like_all_pairs_that_share_a_sketch(spark):
     assert {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()} == dict(enumerate(label))
 
 
+def test_near_copies_outside_a_class_join_it_by_one_link(spark, monkeypatch):
+    rng = random.Random(9)
+    pool = [f"w{i}" for i in range(5000)]
+    original = [rng.choice(pool) for _ in range(200)]
+    texts = [" ".join(rng.choice(pool) if rng.random() < 0.11 else w for w in original) for _ in range(150)]
+    components, calls = near_copies.connected_components, []
+
+    def recorded(nodes, links):
+        found = components(nodes, links)
+        calls.append((links.collect(), {r.id: r.label for r in found.collect()}))
+        return found
+
+    monkeypatch.setattr(near_copies, "connected_components", recorded)
+    near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count()
+    (_, labels), (links, _) = calls
+    assert links and len(set(links)) == len(links)
+    assert all(labels.get(end, end) == end for link in links for end in link)
+
+
 def test_language_spans(spark):
     english, greek, german = "the cat and the dog sat there with them", "και το σκυλί είναι εδώ με την γάτα", "der hund und die katze sind nicht hier"
     labelled = spark.createDataFrame([(english, "en"), (greek, "el"), (german, "de"), (None, "en"), ("x", None)] * 3, "text string, lang string")
