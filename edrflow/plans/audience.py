@@ -4,7 +4,10 @@ percentiles, heavy-hitter domains, similar audiences and a random-walk rank."""
 from __future__ import annotations
 
 import random
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,6 +90,12 @@ def domain_audiences(records: DataFrame) -> DataFrame:
 # inside 64-bit integers.
 MINHASH_PRIME = 2_147_483_647
 
+# Pairs hashed at a time, and domains whose signatures a task holds, at 4 KB each.
+PARTIAL_ROWS = 2_000
+PARTIAL_DOMAINS = 4_000
+# Parts into which the pairs of a domain are dealt, so that no task gets all of a frequent one.
+DOMAIN_SHARES = 4
+
 # Seed of the permutation coefficients, fixed so signatures are reproducible.
 MINHASH_SEED = 20_240_101
 
@@ -97,29 +106,54 @@ def minhash_coefficients(k: int, seed: int = MINHASH_SEED) -> list[tuple[int, in
     return [(rng.randrange(1, MINHASH_PRIME), rng.randrange(0, MINHASH_PRIME)) for _ in range(k)]
 
 
+def partial_signatures(coefficients: list[tuple[int, int]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function over batches of (domain, x) that yields the least hashes of every domain it has met,
+    as one row; a domain may get another row after ``PARTIAL_DOMAINS`` domains."""
+    a, b = (np.array(c, dtype=np.int64) for c in zip(*coefficients))
+
+    def packed(least: dict[str, np.ndarray]) -> pa.RecordBatch:
+        parts = pa.array(list(least.values()), pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array(list(least), pa.string()), parts], ["domain_url", "_part"])
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[str, np.ndarray] = {}
+        for whole in batches:
+            for start in range(0, whole.num_rows, PARTIAL_ROWS):
+                batch = whole.slice(start, PARTIAL_ROWS)
+                domains = batch.column(0).dictionary_encode()
+                codes = domains.indices.to_numpy()
+                order = np.argsort(codes, kind="stable")
+                x = batch.column(1).to_numpy()[order]
+                first = np.flatnonzero(np.diff(codes[order], prepend=-1))
+                found = np.minimum.reduceat((x[:, None] * a + b) % MINHASH_PRIME, first, axis=0)
+                for domain, values in zip(domains.dictionary.to_pylist(), found):
+                    known = least.get(domain)
+                    least[domain] = values.copy() if known is None else np.minimum(known, values)
+                if len(least) >= PARTIAL_DOMAINS:
+                    yield packed(least)
+                    least = {}
+        if least:
+            yield packed(least)
+
+    return reduce_batches
+
+
 def minhash_signatures(audiences: DataFrame, bands: int = MINHASH_BANDS, rows: int = MINHASH_ROWS) -> DataFrame:
     """Per domain: audience size and a MinHash signature of bands * rows values.
 
     Each subscriber is hashed once to x in [0, p); value i of the signature is
     the minimum of (a_i * x + b_i) mod p over the audience, so the share of
     equal positions in two signatures estimates the Jaccard similarity of the
-    audiences. Every (domain, subscriber) pair is expanded to one row per
-    permutation and reduced by a narrow (domain, i) aggregate that stays in
-    generated code and combines map-side; the per-domain signature is then
-    assembled from at most bands * rows values."""
-    k = bands * rows
-    coefficients = minhash_coefficients(k)
-    a = F.array(*[F.lit(c[0]).cast("long") for c in coefficients])
-    b = F.array(*[F.lit(c[1]).cast("long") for c in coefficients])
+    audiences. Pairs are gathered by domain, each domain in ``DOMAIN_SHARES`` shares, and a
+    task reduces a share to one signature. Only those are expanded to a row per
+    position, to find the least values of all shares in a narrow aggregate."""
     hashed = audiences.select("domain_url", F.pmod(F.xxhash64("radius_user_name"), F.lit(MINHASH_PRIME)).alias("_x"))
     sizes = hashed.groupBy("domain_url").agg(F.count(F.lit(1)).alias("audience"))
+    tasks = int(audiences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_position = (
-        hashed.select("domain_url", "_x", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"))
-        .select(
-            "domain_url",
-            "_i",
-            F.pmod(F.col("_x") * F.element_at(a, F.col("_i") + 1) + F.element_at(b, F.col("_i") + 1), F.lit(MINHASH_PRIME)).alias("_h"),
-        )
+        hashed.repartition(tasks, "domain_url", F.pmod("_x", F.lit(DOMAIN_SHARES)))
+        .mapInArrow(partial_signatures(minhash_coefficients(bands * rows)), "domain_url string, _part array<long>")
+        .select("domain_url", F.posexplode("_part").alias("_i", "_h"))
         .groupBy("domain_url", "_i")
         .agg(F.min("_h").alias("_h"))
     )

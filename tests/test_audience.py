@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from edrflow.plans import audience
@@ -82,6 +83,16 @@ def test_similar_audiences_against_exact_jaccard(recs, data_dir):
                 assert j >= 0.4 and abs(got[(a, b)] - j) <= 0.1
 
 
+def test_a_task_reduces_its_pairs_to_one_signature_per_domain(monkeypatch):
+    monkeypatch.setattr(audience, "PARTIAL_ROWS", 7)
+    pairs = [(f"d{n % 3}", n * 104_729 % audience.MINHASH_PRIME) for n in range(60)]
+    batches = [pa.RecordBatch.from_pylist([{"domain_url": d, "_x": x} for d, x in pairs[at : at + 25]]) for at in range(0, 60, 25)]
+    coefficients = audience.minhash_coefficients(8)
+    (found,) = audience.partial_signatures(coefficients)(iter(batches))
+    want = {d: [min((a * x + b) % audience.MINHASH_PRIME for e, x in pairs if e == d) for a, b in coefficients] for d in ("d0", "d1", "d2")}
+    assert dict(zip(found.column(0).to_pylist(), found.column(1).to_pylist())) == want
+
+
 def test_audience_rank_is_the_stationary_pagerank(recs, data_dir):
     _, edges = duckdb_rows(
         f"""SELECT radius_user_name, domain_url, count(*) FROM ({ENRICHED_SQL})
