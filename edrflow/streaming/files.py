@@ -20,8 +20,13 @@ BATCH_BYTES = 8 << 30
 
 
 def delivered_schema(spark: SparkSession, folder: str) -> StructType:
-    """The all-text schema of the files in ``folder``, named as delivered."""
-    return text_schema(csv_scan(spark, folder).columns)
+    """The all-text schema of the files in ``folder``, named as delivered.
+
+    Only one header is parsed: a scan of the whole folder would look up every file once more."""
+    header = spark.read.text(folder).where("trim(value) <> ''").first()
+    if header is None:
+        return text_schema(csv_scan(spark, folder).columns)
+    return text_schema(spark.read.options(**CSV_OPTIONS).csv(spark.sparkContext.parallelize([header["value"]], 1)).columns)
 
 
 def file_stream(

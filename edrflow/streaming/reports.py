@@ -5,8 +5,10 @@ queries with a file sink (exactly-once through its commit log). Jobs with
 event-time rules run in ``foreachBatch``. Each delivered file is a step of
 its own: its watermark is the greatest start time of all files delivered
 before it minus a delay, whether those came in earlier micro-batches or
-earlier in the same one, so a micro-batch may carry many files. Every
-per-batch result is kept in a ``BatchLedger``, which makes a retried batch
+earlier in the same one, so a micro-batch may carry many files. By default it
+is cut by size, not by number of files: each one has a fixed cost and looks at
+what earlier ones left, so many batches of small files would cost the square of
+their number. Every per-batch result is kept in a ``BatchLedger``, which makes a retried batch
 replace, not add. Runs use ``trigger(availableNow=True)``: process what has
 arrived, then stop; the checkpoint lets the next run resume after the last
 committed file.
@@ -40,11 +42,6 @@ from edrflow.streaming.ledger import BatchLedger, file_watermarks, with_file_wat
 
 STAGED_COLUMNS = [*USAGE_FIELDS, "source_file", "hour", "minute"]
 
-# Files per micro-batch. A micro-batch commits all its files at once, and each
-# file keeps its own watermark inside it, so this only trades batch size for
-# latency.
-FILES_PER_BATCH = 500
-
 
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
     """Run ``handler`` on every micro-batch of what has arrived, then stop."""
@@ -99,7 +96,7 @@ def enrich_with_gateway_stream(
     lookup: DataFrame,
     output: str,
     checkpoint: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append every arriving record, once per matching lookup row (once with a NULL
     name when nothing matches), to ``output``; return the sink's rows.
@@ -124,7 +121,7 @@ def enrich_with_gateway_stream(
 # Event-time streams through a batch ledger ------------------------------------
 
 
-def domain_minute_counts(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> tuple[DataFrame, DataFrame]:
+def domain_minute_counts(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Hits and tonnage per domain and one-minute window, with a 30-minute watermark.
 
     A row is late when its minute ends at or before the batch's watermark.
@@ -162,7 +159,7 @@ def sliding_gateway_tonnage(
     lookup: DataFrame,
     work: str,
     size_minutes: int = 5,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Tonnage per gateway in ``size_minutes`` windows sliding by one minute, with a
     30-minute watermark applied to each (row, window) pair."""
@@ -199,7 +196,7 @@ def sliding_gateway_tonnage(
     )
 
 
-def subscriber_sessions_stream(spark: SparkSession, folder: str, work: str, gap_minutes: int = 30, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def subscriber_sessions_stream(spark: SparkSession, folder: str, work: str, gap_minutes: int = 30, files_per_batch: int | None = None) -> DataFrame:
     """Per-subscriber sessions closed after ``gap_minutes`` of silence, with a one-hour
     watermark: a row is dropped when its start plus the gap is at or before it.
 
@@ -241,7 +238,7 @@ def subscriber_sessions_stream(spark: SparkSession, folder: str, work: str, gap_
     )
 
 
-def dedup_stream(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def dedup_stream(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Each record once, from its first non-late copy, with a one-hour watermark.
 
     A new record is checked only against kept records that start at or after
@@ -280,7 +277,7 @@ def dedup_stream(spark: SparkSession, folder: str, work: str, files_per_batch: i
     return ledger.read("records").drop("batch_id", "start_day")
 
 
-def hourly_top_subscribers_stream(spark: SparkSession, folder: str, work: str, k: int = 10, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def hourly_top_subscribers_stream(spark: SparkSession, folder: str, work: str, k: int = 10, files_per_batch: int | None = None) -> DataFrame:
     """Top ``k`` subscribers by tonnage per calendar hour, with a one-hour watermark:
     a row is dropped when its hour ends at or before it."""
     ledger = BatchLedger(spark, f"{work}/ledger")
@@ -309,7 +306,7 @@ def hourly_top_subscribers_stream(spark: SparkSession, folder: str, work: str, k
 
 
 def upsert_backfill_stream(
-    spark: SparkSession, staged: DataFrame, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, staged: DataFrame, folder: str, work: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Merge streamed backfill files into the staged records on the nine shared
     fields, inserting only records not yet present; returns the merged table.
@@ -349,7 +346,7 @@ def upsert_backfill_stream(
     return merged if added is None else merged.unionByName(added.drop("batch_id"))
 
 
-def domain_traffic_merge(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def domain_traffic_merge(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the per-(domain, hour, minute) traffic report current by merging each
     batch's totals into the previous version instead of recomputing.
 

@@ -78,3 +78,17 @@ def test_deduplication_keeps_no_batch_in_memory(spark, delivery, tmp_path, monke
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows, *level: (kept.append(rows.columns), rows)[1])
     found = reports.dedup_stream(spark, str(delivery), str(tmp_path))
     assert not kept and found.count() == 36 and found.where("source_file like '%1100.csv'").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.dedup_stream,
+    ],
+)
+def test_many_small_files_make_one_batch(spark, delivery, tmp_path, job):
+    text = sorted(delivery.iterdir())[0].read_text()
+    for n in range(500):
+        (delivery / f"edr_c1_20260203_{n:04}.csv").write_text(text)
+    job(spark, str(delivery), f"{tmp_path}/work")
+    assert [name for name in os.listdir(f"{tmp_path}/work/checkpoint/commits") if name.isdigit()] == ["0"]
