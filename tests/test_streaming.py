@@ -84,6 +84,7 @@ def test_deduplication_keeps_no_batch_in_memory(spark, delivery, tmp_path, monke
     "job",
     [
         reports.dedup_stream,
+        reports.domain_traffic_merge,
     ],
 )
 def test_many_small_files_make_one_batch(spark, delivery, tmp_path, job):
