@@ -87,6 +87,7 @@ def test_deduplication_keeps_no_batch_in_memory(spark, delivery, tmp_path, monke
         reports.domain_traffic_merge,
         reports.domain_minute_counts,
         reports.hourly_top_subscribers_stream,
+        reports.subscriber_sessions_stream,
     ],
 )
 def test_many_small_files_make_one_batch(spark, delivery, tmp_path, job):
