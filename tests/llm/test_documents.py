@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from edrflow.llm import near_copies
-from edrflow.llm.attention import _subwords, score_texts, train_model
+from edrflow.llm.attention import PARTS, AttentionModel, _subwords, score_texts, train_model, word_ids
 from edrflow.llm.byte_pairs import share_rank_file
 from edrflow.llm.language import fit_language_model, identify_languages, in_share
 from edrflow.llm.mixing import mix_sources
@@ -288,3 +288,28 @@ def test_attention_model_learns_from_every_text(spark):
     likely = train_model(docs, len(used), name).experts.sum(axis=1)
     unseen = np.delete(likely, [*used, *coder.encode_ordinary("\n")])
     assert likely[used].min() > 5 * unseen.max()
+
+
+def test_attention_model_reads_many_texts_once_and_few_again():
+    stream, bounds = np.tile(np.arange(1, 6, dtype=np.int32), 20), np.array([0, 50, 100])
+
+    def parts_read(parts: int) -> list[int | None]:
+        read = []
+
+        def add_up(model: AttentionModel, part: int | None) -> np.ndarray:
+            read.append(part)
+            return model.sums(stream, bounds, part is None)
+
+        AttentionModel(8).train(add_up, parts)
+        return read
+
+    assert parts_read(PARTS) == [None, *range(PARTS)]
+    assert parts_read(1) == [None, 0, 0, 0, 0, 0]
+
+
+def test_words_encoded_together_keep_their_own_ids(spark):
+    coder = _subwords(SparkFiles.get(share_rank_file(spark.range(0), None)))
+    # White space other than the separators of words may stand anywhere in a word.
+    words = ["don't", "\u00a0", "a\u00a0", "\u00a0b", "12,5", "!!", "\x1c", "\u65e5\u672c", "'s", "\u2003x\u2003"] * 2
+    ids, starts, ends = word_ids([word.encode() for word in words], coder)
+    assert [ids[a:b].tolist() for a, b in zip(starts, ends)] == [coder.encode_ordinary(" " + word) for word in words]
